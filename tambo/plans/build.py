@@ -31,6 +31,7 @@ class StarBuild:
         self.spark = spark
         self.path = path
         self.source = MilkSource(spark, path)
+        self.published_version: int | None = None
 
     @classmethod
     def for_source(cls, spark: SparkSession, path: str) -> "StarBuild":
@@ -50,6 +51,11 @@ class StarBuild:
             StorageLevel.MEMORY_AND_DISK
         )
 
+    @cached_property
+    def distinct_raw(self) -> DataFrame:
+        """One row per (source_file, sheet_row) with every raw cell."""
+        return cleaning.distinct_rows(self.source.milk_controls)
+
     @cached_property
     def status(self) -> DataFrame:
         typed = cleaning.typed_cells(cleaning.distinct_rows(cleaning.parsed_cells(self.source.milk_controls)))

@@ -13,12 +13,13 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tambo.functions.text import strip_ws
 from tambo.plans.layout import EXPECTED_HEADERS, OBSERVATION_SHEET
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfkc(texts: pd.Series) -> pd.Series:
     """NFKC-normalise header texts; Spark has no built-in for it."""
     return texts.map(lambda t: unicodedata.normalize("NFKC", t) if isinstance(t, str) else t)
