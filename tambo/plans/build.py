@@ -1,22 +1,25 @@
 """One memoised build of the star from one export directory.
 
 Every analysis, check and view needs the same clean table and fact. A build
-parses the raw cells once, persists the per-row rule verdicts (the typed
-clean table), and persists the fact; later jobs in the same session reuse
-them. Persisted data is recomputed from lineage if an executor is lost, and
-every step is deterministic, so a recomputation gives the same keys.
+parses the raw cells once and writes the per-row rule verdicts (the typed
+clean table), the cleaned lookup, the dimensions and the fact as Parquet
+tables under the session's shared checkpoint folder, then reads them back.
+Writing cuts the lineage: later jobs plan against a plain Parquet scan (with
+column pruning and filter pushdown) instead of the whole cleaning plan, and
+a lost executor costs a re-read rather than a re-parse of the raw cells.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 from threading import Lock
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tambo.plans import cleaning, star
+from tambo.session import checkpoint_dir
 from tambo.sources.tables import MilkSource
 from tambo.sources.workbooks import file_status
 
@@ -32,6 +35,13 @@ class StarBuild:
         self.path = path
         self.source = MilkSource(spark, path)
         self.published_version: int | None = None
+        self.work_dir = f"{checkpoint_dir(spark).rstrip('/')}/tambo_builds/{uuid.uuid4().hex}"
+
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once as a Parquet table of this build and return the table."""
+        path = f"{self.work_dir}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     @classmethod
     def for_source(cls, spark: SparkSession, path: str) -> "StarBuild":
@@ -43,13 +53,11 @@ class StarBuild:
 
     @cached_property
     def files(self) -> DataFrame:
-        return file_status(self.source.workbooks, self.source.sheet_headers).persist(StorageLevel.MEMORY_AND_DISK)
+        return self.materialize(file_status(self.source.workbooks, self.source.sheet_headers), "files")
 
     @cached_property
     def lookup(self) -> DataFrame:
-        return cleaning.clean_lookup(self.source.animal_codes, self.source.workbooks).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        return self.materialize(cleaning.clean_lookup(self.source.animal_codes, self.source.workbooks), "lookup")
 
     @cached_property
     def distinct_raw(self) -> DataFrame:
@@ -59,7 +67,7 @@ class StarBuild:
     @cached_property
     def status(self) -> DataFrame:
         typed = cleaning.typed_cells(cleaning.distinct_rows(cleaning.parsed_cells(self.source.milk_controls)))
-        return cleaning.observation_status(typed, self.files, self.lookup).persist(StorageLevel.MEMORY_AND_DISK)
+        return self.materialize(cleaning.observation_status(typed, self.files, self.lookup), "status")
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -85,7 +93,7 @@ class StarBuild:
             "dim_weather_condition": star.dim_weather(clean),
             "dim_lunar": star.dim_lunar(clean),
         }
-        return {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in built.items()}
+        return {k: self.materialize(v, k) for k, v in built.items()}
 
     @property
     def stage_bands(self) -> DataFrame:
@@ -101,7 +109,7 @@ class StarBuild:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return star.fact_rows(self.resolved).persist(StorageLevel.MEMORY_AND_DISK)
+        return self.materialize(star.fact_rows(self.resolved), "fact_milk_control")
 
     def star_tables(self) -> dict[str, DataFrame]:
         """All eight star tables as built (catalogs taken from the source)."""

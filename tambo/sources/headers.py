@@ -10,22 +10,25 @@ from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tambo.functions.text import strip_ws
 from tambo.plans.layout import EXPECTED_HEADERS, OBSERVATION_SHEET
 
 
-@F.pandas_udf(StringType())
-def nfkc(texts: pd.Series) -> pd.Series:
-    """NFKC-normalise header texts; Spark has no built-in for it."""
-    return texts.map(lambda t: unicodedata.normalize("NFKC", t) if isinstance(t, str) else t)
+def nfkc(text: F.Column) -> F.Column:
+    """NFKC-normalise a non-null string column inside the JVM.
+
+    Spark has no SQL function for Unicode normalisation; the ICU library that
+    Spark ships for collations exposes NFKC as a static method
+    (``Normalizer.compose(text, compat=true)``), reachable with ``java_method``.
+    """
+    return F.call_function("java_method", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(True))
 
 
 def normalized_header(col) -> F.Column:
+    """Header text folded with NFKC and stripped; a missing header counts as ''."""
     return strip_ws(nfkc(F.coalesce(col, F.lit(""))))
 
 
