@@ -545,3 +545,21 @@ def mart_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def mart_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dashboard view of the fact with milking shares and day-over-day changes."""
     return _mart(spark, source_dir, "mart_fact")
+
+
+# Approximate and model-based summaries ------------------------------------------------------
+
+
+def approx_stage_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate yield quartiles and median per lactation stage."""
+    return analyses.approx_stage_quantiles(_build(spark, source_dir).fact)
+
+
+def approx_daily_animals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct animals per control day."""
+    return analyses.approx_daily_animals(_build(spark, source_dir).fact)
+
+
+def lactation_curve_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The herd's lactation curve a * t^b * exp(-c t) fitted on the log scale."""
+    return analyses.lactation_curve_fit(_build(spark, source_dir).fact)

@@ -395,3 +395,132 @@ def animal_trend(fact: DataFrame, dim_sheep: DataFrame, limit: int = 200,
     rows = fact.join(first.select("sheep_key"), "sheep_key", "left_semi")
     trend = _trend(rows, first, hot_rows)
     return trend.orderBy("animal_code", "control_date", "source_file", "source_row_number").limit(limit)
+
+
+# Approximate and model-based summaries ------------------------------------------------------
+
+QUANTILE_ACCURACY = 10_000  # rank error at most n / accuracy, well inside 1% of n
+
+
+def approx_stage_quantiles(fact: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Yield quartiles and median per stage from a mergeable quantile sketch.
+
+    ``percentile_approx`` keeps a bounded summary per group, so memory does
+    not grow with the stage's row count; the values returned are taken from
+    the data.
+    """
+    per = fact.groupBy("lactation_stage_key").agg(
+        F.count(F.lit(1)).cast("bigint").alias("observation_count"),
+        F.percentile_approx(MEASURE, [0.25, 0.5, 0.75], accuracy).alias("_q"),
+    )
+    return per.select(
+        F.col("lactation_stage_key").cast("smallint"),
+        "observation_count",
+        F.col("_q")[0].cast("decimal(10,4)").alias("q25_milk_liters"),
+        F.col("_q")[1].cast("decimal(10,4)").alias("q50_milk_liters"),
+        F.col("_q")[2].cast("decimal(10,4)").alias("q75_milk_liters"),
+    ).orderBy("lactation_stage_key")
+
+
+def approx_daily_animals(fact: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+    """Rows and an HyperLogLog++ estimate of distinct animals per control day."""
+    per = fact.groupBy("control_date_key").agg(
+        F.count(F.lit(1)).cast("bigint").alias("observations"),
+        F.approx_count_distinct("sheep_key", relative_sd).cast("bigint").alias("approx_sheep_count"),
+    )
+    return per.select(date_of_key("control_date_key"), "observations", "approx_sheep_count").orderBy("control_date")
+
+
+def lactation_curve_fit(fact: DataFrame) -> DataFrame:
+    """Least-squares fit of ln y = ln a + b ln t - c t over controls with y > 0 and t > 0.
+
+    One aggregation collects the sums of the normal equations; the 3x3 system
+    is solved in closed form on the one aggregated row (centred sums, Cramer's
+    rule), so no data leaves the executors. Parameters are null unless t
+    takes at least three distinct values.
+    """
+    rows = fact.where((F.col(MEASURE) > 0) & (F.col("days_in_milk") > 0)).select(
+        F.log(F.col("days_in_milk").cast("double")).alias("u"),
+        F.col("days_in_milk").cast("double").alias("t"),
+        F.log(F.col(MEASURE).cast("double")).alias("y"),
+        F.col("days_in_milk").alias("d"),
+    )
+    s = rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("u").alias("su"), F.sum("t").alias("st"), F.sum("y").alias("sy"),
+        F.sum(F.col("u") * F.col("u")).alias("suu"), F.sum(F.col("t") * F.col("t")).alias("stt"),
+        F.sum(F.col("u") * F.col("t")).alias("sut"), F.sum(F.col("u") * F.col("y")).alias("suy"),
+        F.sum(F.col("t") * F.col("y")).alias("sty"),
+        F.count_distinct("d").alias("distinct_t"),
+    )
+    n = F.col("n").cast("double")
+    cuu = F.col("suu") - F.col("su") * F.col("su") / n
+    ctt = F.col("stt") - F.col("st") * F.col("st") / n
+    cut = F.col("sut") - F.col("su") * F.col("st") / n
+    cuy = F.col("suy") - F.col("su") * F.col("sy") / n
+    cty = F.col("sty") - F.col("st") * F.col("sy") / n
+    det = cuu * ctt - cut * cut
+    solvable = (F.col("distinct_t") >= 3) & (det != 0)
+    b = (cuy * ctt - cty * cut) / det
+    slope_t = (cuu * cty - cut * cuy) / det
+    intercept = (F.col("sy") - b * F.col("su") - slope_t * F.col("st")) / n
+    return s.select(
+        F.when(solvable, F.exp(intercept)).alias("a"),
+        F.when(solvable, b).alias("b"),
+        F.when(solvable, -slope_t).alias("c"),
+        F.col("n").cast("bigint").alias("rows_used"),
+    )
+
+
+# Reference SQL over the written star (DuckDB dialect), used to cross-check the
+# analyses above with an independent formulation. Means use integer arithmetic
+# on ten-thousandths so that rounding is exact half-up.
+
+STAGE_SUMMARY_SQL = """
+WITH s AS (
+  SELECT lactation_stage_key, COUNT(*) AS n, COUNT(DISTINCT sheep_key) AS sheep,
+         SUM(CAST(total_milk_liters * 10000 AS HUGEINT)) AS units,
+         MEDIAN(CAST(total_milk_liters AS DOUBLE)) AS med,
+         STDDEV_SAMP(CAST(total_milk_liters AS DOUBLE)) AS sd,
+         MIN(total_milk_liters) AS lo, MAX(total_milk_liters) AS hi
+  FROM fact_milk_control GROUP BY lactation_stage_key)
+SELECT b.lactation_stage_key, b.stage_code, b.stage_label, b.stage_order,
+       s.n AS observation_count, s.sheep AS sheep_count,
+       CAST((2 * s.units + s.n) // (2 * s.n) AS DECIMAL(38,0)) / 10000 AS avg_milk_liters,
+       ROUND(CAST(s.med AS DECIMAL(20,8)), 4) AS median_milk_liters,
+       s.sd AS stddev_milk_liters, s.lo AS min_milk_liters, s.hi AS max_milk_liters,
+       RANK() OVER (ORDER BY s.units / s.n DESC) AS production_rank
+FROM s JOIN dim_lactation_stage b USING (lactation_stage_key)
+ORDER BY b.stage_order
+"""
+
+GLOBAL_KPIS_SQL = """
+SELECT COUNT(*) AS observations, COUNT(DISTINCT sheep_key) AS sheep_count,
+       CAST((2 * SUM(CAST(total_milk_liters * 10000 AS HUGEINT)) + COUNT(*)) // (2 * COUNT(*))
+            AS DECIMAL(38,0)) / 10000 AS avg_milk_liters,
+       ROUND(CAST(MEDIAN(CAST(total_milk_liters AS DOUBLE)) AS DECIMAL(20,8)), 5) AS median_milk_liters,
+       MIN(total_milk_liters) AS min_milk_liters, MAX(total_milk_liters) AS max_milk_liters,
+       ROUND(SUM(total_milk_liters), 2) AS total_milk_liters
+FROM fact_milk_control
+"""
+
+THI_QUARTILES_SQL = """
+WITH t AS (
+  SELECT *, NTILE(4) OVER (ORDER BY thi, source_file, source_row_number) AS q FROM fact_milk_control)
+SELECT q AS thi_quartile, COUNT(*) AS observation_count, MIN(thi) AS min_thi, MAX(thi) AS max_thi,
+       CAST((2 * SUM(CAST(total_milk_liters * 10000 AS HUGEINT)) + COUNT(*)) // (2 * COUNT(*))
+            AS DECIMAL(38,0)) / 10000 AS avg_milk_liters,
+       ROUND(CAST(MEDIAN(CAST(total_milk_liters AS DOUBLE)) AS DECIMAL(20,8)), 4) AS median_milk_liters,
+       STDDEV_SAMP(CAST(total_milk_liters AS DOUBLE)) AS stddev_milk_liters,
+       CASE WHEN MIN(thi) < MAX(thi) AND MIN(total_milk_liters) < MAX(total_milk_liters)
+            THEN CORR(CAST(thi AS DOUBLE), CAST(total_milk_liters AS DOUBLE)) END AS thi_milk_correlation
+FROM t GROUP BY q ORDER BY q
+"""
+
+DAILY_SUMMARY_SQL = """
+SELECT MAKE_DATE(control_date_key // 10000, control_date_key // 100 % 100, control_date_key % 100) AS control_date,
+       COUNT(*) AS observations, COUNT(DISTINCT sheep_key) AS sheep_count,
+       CAST((2 * SUM(CAST(total_milk_liters * 10000 AS HUGEINT)) + COUNT(*)) // (2 * COUNT(*))
+            AS DECIMAL(38,0)) / 10000 AS avg_milk_liters
+FROM fact_milk_control GROUP BY control_date_key ORDER BY control_date
+"""
