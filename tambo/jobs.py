@@ -563,3 +563,13 @@ def approx_daily_animals(spark: SparkSession, source_dir: str) -> DataFrame:
 def lactation_curve_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The herd's lactation curve a * t^b * exp(-c t) fitted on the log scale."""
     return analyses.lactation_curve_fit(_build(spark, source_dir).fact)
+
+
+def incremental_load(spark: SparkSession, source_dir: str, batch_size: int = 4) -> DataFrame:
+    """Load newly exported workbooks in batches into a resumable state; the current observations."""
+    from tambo.plans.incremental import OUTPUT_COLUMNS, IncrementalStar
+
+    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    inc = IncrementalStar(spark, _build(spark, source_dir).source, f"{work_root(spark)}/tambo_incremental/{digest}")
+    inc.run(batch_size=batch_size)
+    return inc.fact().select(*OUTPUT_COLUMNS)
