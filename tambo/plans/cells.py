@@ -99,3 +99,26 @@ def source_row_numbers(distinct_raw: DataFrame) -> DataFrame:
     return numbered.select(
         "source_file", "sheet_row", F.col("sheet_row").alias("source_row_number"), "global_row_number"
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw export tables.
+
+DISTINCT_APPENDS_SQL = """
+SELECT DISTINCT source_file, sheet_row, sheep_id, total_milk_liters FROM milk_controls
+"""
+
+SOURCE_ROW_NUMBERS_SQL = """
+SELECT source_file, sheet_row, sheet_row AS source_row_number,
+       CAST(ROW_NUMBER() OVER (ORDER BY source_file, sheet_row) AS BIGINT) AS global_row_number
+FROM (SELECT DISTINCT source_file, sheet_row FROM milk_controls)
+"""
+
+LUNAR_TEXTS_SQL = """
+SELECT raw, lower(trim(raw, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ' || chr(133) || chr(160)))
+         AS normalized,
+       CAST(COUNT(*) AS BIGINT) AS occurrences
+FROM (SELECT lunar_phase AS raw FROM milk_controls
+      UNION ALL SELECT lunar_phase_previous_day FROM milk_controls)
+WHERE raw IS NOT NULL
+GROUP BY raw
+"""

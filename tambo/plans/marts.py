@@ -100,3 +100,11 @@ def register_mart_views(spark: SparkSession, namespace: str, locations: Mapping[
         spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{view}` AS {sql.format(**sources)}")
         created.append(f"{namespace}.{view}")
     return created
+
+
+# The two catalog views in SQL (DuckDB dialect) over the catalog tables of an export.
+STAGE_VIEW_SQL = (
+    "SELECT lactation_stage_key, stage_code, stage_label, min_days_in_milk, max_days_in_milk, stage_order "
+    "FROM stage_bands"
+)
+QUALITY_VIEW_SQL = "SELECT data_quality_key, quality_code, quality_label, has_missing_group_space FROM quality_codes"

@@ -66,3 +66,20 @@ def ingest_report(workbooks: DataFrame, milk_controls: DataFrame, animal_codes:
             .otherwise("ok"),
         )
     )
+
+
+# The same report in SQL (DuckDB dialect), over tables named as in the export.
+INGEST_REPORT_SQL = """
+WITH obs AS (SELECT source_file, COUNT(DISTINCT sheet_row) AS n FROM milk_controls GROUP BY source_file),
+     lk AS (SELECT source_file, COUNT(*) AS n FROM animal_codes GROUP BY source_file),
+     wb AS (SELECT source_file,
+                   COALESCE(list_contains(sheet_names, 'Hoja1') AND list_contains(sheet_names, 'CODIGOS ANIMALES'),
+                            FALSE) AS has_sheets
+            FROM workbooks)
+SELECT wb.source_file, wb.has_sheets,
+       CAST(COALESCE(obs.n, 0) AS BIGINT) AS observation_rows,
+       CAST(COALESCE(lk.n, 0) AS BIGINT) AS lookup_rows,
+       CASE WHEN NOT wb.has_sheets THEN 'missing_sheet' WHEN COALESCE(obs.n, 0) = 0 THEN 'no_data' ELSE 'ok' END
+         AS status
+FROM wb LEFT JOIN obs USING (source_file) LEFT JOIN lk USING (source_file)
+"""
