@@ -86,14 +86,15 @@ class StarBuild:
     @cached_property
     def dims(self) -> dict[str, DataFrame]:
         clean = self.clean_with_codes
-        built = {
-            "dim_sheep": star.dim_sheep(clean),
-            "dim_date": star.dim_date(clean),
-            "dim_management": star.dim_management(clean),
-            "dim_weather_condition": star.dim_weather(clean),
-            "dim_lunar": star.dim_lunar(clean),
+        dims = {
+            "dim_sheep": self.materialize(star.dim_sheep(clean), "dim_sheep"),
+            "dim_date": self.materialize(star.dim_date(clean), "dim_date"),
         }
-        return {k: self.materialize(v, k) for k, v in built.items()}
+        members = self.materialize(star.category_members(clean), "category_members")
+        dims["dim_management"] = star.management_from_members(members)
+        dims["dim_weather_condition"] = star.weather_from_members(members)
+        dims["dim_lunar"] = star.lunar_from_members(members)
+        return dims
 
     @property
     def stage_bands(self) -> DataFrame:

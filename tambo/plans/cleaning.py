@@ -175,10 +175,13 @@ def clean_lookup(animal_codes: DataFrame, workbooks: DataFrame) -> DataFrame:
     workbook is combined map-side before any shuffle.
     """
     usable = workbooks.where(has_required_sheets(F.col("sheet_names"))).select("source_file")
-    tag = parse_integer("sheep_id")
-    rows = animal_codes.join(usable, "source_file", "left_semi").select(
-        tag.value.alias("sheep_id"), blank_to_null("animal_code").alias("animal_code")
+    texts = (
+        animal_codes.join(usable, "source_file", "left_semi")
+        .select(F.col("sheep_id").alias("tag_text"), F.col("animal_code").alias("code_text"))
+        .distinct()
     )
+    tag = parse_integer("tag_text")
+    rows = texts.select(tag.value.alias("sheep_id"), blank_to_null("code_text").alias("animal_code"))
     pairs = rows.where((F.col("sheep_id") > 0) & F.col("animal_code").isNotNull()).distinct()
     return pairs.groupBy("sheep_id").agg(
         F.count(F.lit(1)).cast("int").alias("code_count"), F.min("animal_code").alias("_code")

@@ -9,7 +9,7 @@ dimensions are broadcast after a row-count check, the animal dimension
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tambo.functions.calendar import calendar_columns, date_key
@@ -55,46 +55,67 @@ def lunar_natural_key(phase: Column, index: Column) -> Column:
     return F.concat(F.lit("phase="), phase, F.lit("|index="), index.cast("string"))
 
 
-def dim_management(clean: DataFrame) -> DataFrame:
-    pairs = clean.select(F.col("group_space").alias("gs"), F.col("pen_id").alias("pen")).distinct()
-    keyed = global_row_number(pairs, ["gs", "pen"], [("_b", F.col("gs"))], "management_key")
-    return keyed.select(
-        F.col("management_key").cast("int"),
-        F.col("gs").cast("smallint").alias("group_space_code"),
-        management_label(F.col("gs")).alias("group_space_label"),
-        F.col("pen").cast("smallint").alias("pen_id"),
-        management_natural_key(F.col("gs"), F.col("pen")).alias("management_natural_key"),
-    )
-
+def category_members(clean: DataFrame) -> DataFrame:
+    """Distinct members of the management, weather and lunar dimensions, keyed in one pass.
+
+    All three come from one scan and one shuffle: each clean row yields its
+    (kind, first value, second value) pairs for both days, duplicates are
+    combined map-side, and members are numbered 1..N within their kind by
+    typed values (numbers before text, pen 2 before pen 10).
+    """
+    def member(kind: str, num: Column | None, text: Column | None, second: Column) -> Column:
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            (num if num is not None else F.lit(None)).cast("int").alias("a_num"),
+            (text if text is not None else F.lit(None)).cast("string").alias("a_text"),
+            second.cast("int").alias("b"),
+        )
 
-def _both_days(clean: DataFrame, first: str, second: str) -> DataFrame:
-    """Distinct (first, second) pairs seen on the control day or the day before."""
-    pairs = F.array(
-        F.struct(F.col(first).alias("a"), F.col(second).alias("b")),
-        F.struct(F.col(f"{first}_previous_day").alias("a"), F.col(f"{second}_previous_day").alias("b")),
+    members = F.array(
+        member("management", F.col("group_space"), None, F.col("pen_id")),
+        member("weather", F.col("wind_speed_category"), None, F.col("precipitation_category")),
+        member("weather", F.col("wind_speed_category_previous_day"), None,
+               F.col("precipitation_category_previous_day")),
+        member("lunar", None, F.col("lunar_phase"), F.col("lunar_phase_index")),
+        member("lunar", None, F.col("lunar_phase_previous_day"), F.col("lunar_phase_index_previous_day")),
+    )
+    distinct = clean.select(F.inline(members)).distinct()
+    order = ["kind", "a_num", "a_text", "b"]
+    numbered = global_row_number(
+        distinct, order, [("_k", F.col("kind")), ("_n", F.col("a_num")), ("_t", F.col("a_text"))], "_pos"
+    )
+    first = Window.partitionBy("kind")
+    return numbered.withColumn("member_key", (F.col("_pos") - F.min("_pos").over(first) + 1).cast("int")).drop("_pos")
+
+
+def management_from_members(members: DataFrame) -> DataFrame:
+    m = members.where(F.col("kind") == "management")
+    return m.select(
+        F.col("member_key").alias("management_key"),
+        F.col("a_num").cast("smallint").alias("group_space_code"),
+        management_label(F.col("a_num")).alias("group_space_label"),
+        F.col("b").cast("smallint").alias("pen_id"),
+        management_natural_key(F.col("a_num"), F.col("b")).alias("management_natural_key"),
     )
-    return clean.select(F.inline(pairs)).distinct()
 
 
-def dim_weather(clean: DataFrame) -> DataFrame:
-    pairs = _both_days(clean, "wind_speed_category", "precipitation_category")
-    keyed = global_row_number(pairs, ["a", "b"], [("_b", F.col("a"))], "weather_condition_key")
-    return keyed.select(
-        F.col("weather_condition_key").cast("int"),
-        F.col("a").cast("smallint").alias("wind_speed_category"),
+def weather_from_members(members: DataFrame) -> DataFrame:
+    m = members.where(F.col("kind") == "weather")
+    return m.select(
+        F.col("member_key").alias("weather_condition_key"),
+        F.col("a_num").cast("smallint").alias("wind_speed_category"),
         F.col("b").cast("smallint").alias("precipitation_category"),
-        weather_natural_key(F.col("a"), F.col("b")).alias("weather_natural_key"),
+        weather_natural_key(F.col("a_num"), F.col("b")).alias("weather_natural_key"),
     )
 
 
-def dim_lunar(clean: DataFrame) -> DataFrame:
-    pairs = _both_days(clean, "lunar_phase", "lunar_phase_index")
-    keyed = global_row_number(pairs, ["a", "b"], [("_b", F.col("a"))], "lunar_key")
-    return keyed.select(
-        F.col("lunar_key").cast("int"),
-        F.col("a").alias("lunar_phase"),
+def lunar_from_members(members: DataFrame) -> DataFrame:
+    m = members.where(F.col("kind") == "lunar")
+    return m.select(
+        F.col("member_key").alias("lunar_key"),
+        F.col("a_text").alias("lunar_phase"),
         F.col("b").cast("smallint").alias("lunar_phase_index"),
-        lunar_natural_key(F.col("a"), F.col("b")).alias("lunar_natural_key"),
+        lunar_natural_key(F.col("a_text"), F.col("b")).alias("lunar_natural_key"),
     )
 
 

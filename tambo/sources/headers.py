@@ -79,16 +79,30 @@ def header_mismatches(sheet_headers: DataFrame, expected: tuple[str, ...] = EXPE
     return differing.unionByName(missing)
 
 
-def header_status(sheet_headers: DataFrame) -> DataFrame:
+def header_status(sheet_headers: DataFrame, expected: tuple[str, ...] = EXPECTED_HEADERS,
+                  sheet_name: str = OBSERVATION_SHEET) -> DataFrame:
     """Per file with observation-sheet headers: whether they pass the contract.
 
-    Files with no observation-sheet header rows do not appear; callers treat a
-    missing entry as failing.
+    One aggregation per file: the headers pass when positions 1..n are all
+    present, nothing lies beyond n, and every present position matches.
+    Files with no observation-sheet header rows do not appear; callers treat
+    a missing entry as failing.
     """
-    files = (
-        sheet_headers.where(F.col("sheet_name") == OBSERVATION_SHEET).select("source_file").distinct()
+    expected_folded = [_folded(t) for t in expected]
+    n = len(expected_folded)
+    expected_arr = F.array(*[F.lit(t) for t in expected_folded])
+    position = F.col("position").cast("int")
+    in_range = (position >= 1) & (position <= n)
+    cells = sheet_headers.where(F.col("sheet_name") == sheet_name).select(
+        "source_file",
+        F.when(in_range, position).alias("_position"),
+        (~in_range).alias("_outside"),
+        (in_range & (normalized_header(F.col("header_text")) != F.element_at(expected_arr, position))).alias("_wrong"),
     )
-    failing = header_mismatches(sheet_headers).select("source_file").distinct()
-    return files.join(failing.withColumn("fails", F.lit(True)), "source_file", "left").select(
-        "source_file", F.col("fails").isNull().alias("header_ok")
+    per_file = cells.groupBy("source_file").agg(
+        F.count_distinct("_position").alias("_present"),
+        F.count_if("_outside").alias("_outside"),
+        F.count_if("_wrong").alias("_wrong"),
     )
+    ok = (F.col("_present") == n) & (F.col("_outside") == 0) & (F.col("_wrong") == 0)
+    return per_file.select("source_file", ok.alias("header_ok"))

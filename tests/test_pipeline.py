@@ -22,9 +22,8 @@ def build(spark, sample_dir):
 @pytest.fixture(scope="module")
 def star_duckdb(build):
     con = duckdb.connect()
-    paths = {**{k: f"{build.work_dir}/{k}" for k in build.dims}, "fact_milk_control": f"{build.work_dir}/fact_milk_control"}
-    for name, path in paths.items():
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    fact = f"{build.work_dir}/fact_milk_control"
+    con.execute(f"CREATE VIEW fact_milk_control AS SELECT * FROM read_parquet('{fact}/*.parquet')")
     con.execute(f"CREATE VIEW dim_lactation_stage AS SELECT * FROM read_parquet('{build.path}/stage_bands.parquet')")
     return con
 
