@@ -281,7 +281,8 @@ def duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Duplicate key counts for source rows, lookup tags and codes, and star keys."""
     b = _build(spark, source_dir)
-    return checks.unique_keys(b.source.milk_controls, b.lookup, b.star_tables())
+    pairs = cleaning.lookup_pairs(b.source.animal_codes, b.source.workbooks)
+    return checks.unique_keys(b.source.milk_controls, b.lookup, b.star_tables(), pairs)
 
 
 def expected_counts(spark: SparkSession, source_dir: str, expected: dict[str, int] | None = None) -> DataFrame:

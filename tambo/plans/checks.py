@@ -231,7 +231,8 @@ STAR_KEYS: dict[str, tuple[tuple[str, ...], ...]] = {
 }
 
 
-def unique_keys(raw: DataFrame, lookup: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def unique_keys(raw: DataFrame, lookup: DataFrame, tables: Mapping[str, DataFrame],
+                lookup_pairs: DataFrame) -> DataFrame:
     """Duplicate counts for source identity, lookup tags and codes, and every star key.
 
     A source row identity is duplicated when its rows differ in content; the
@@ -250,8 +251,14 @@ def unique_keys(raw: DataFrame, lookup: DataFrame, tables: Mapping[str, DataFram
     lookup_tags = lookup.where(F.col("code_count") > 1).agg(
         F.count(F.lit(1)).cast("bigint").alias("duplicate_keys")
     ).select(F.lit("lookup_sheep_id").alias("check_name"), "duplicate_keys")
-    parts = [source_row, lookup_tags, duplicate_key_count(lookup.where(F.col("animal_code").isNotNull()),
-                                                          ["animal_code"], "lookup_code")]
+    shared_codes = (
+        lookup_pairs.groupBy("animal_code")
+        .agg(F.count(F.lit(1)).alias("_tags"))
+        .where(F.col("_tags") > 1)
+        .agg(F.count(F.lit(1)).cast("bigint").alias("duplicate_keys"))
+        .select(F.lit("lookup_code").alias("check_name"), "duplicate_keys")
+    )
+    parts = [source_row, lookup_tags, shared_codes]
     for table in STAR_TABLES:
         for keys in STAR_KEYS[table]:
             parts.append(duplicate_key_count(tables[table], list(keys), f"{table}.{'+'.join(keys)}"))

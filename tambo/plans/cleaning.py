@@ -167,12 +167,11 @@ def distinct_rows(raw: DataFrame) -> DataFrame:
     return first.where(F.col("_row_id") == F.col("_first_id")).drop("_row_id", "_first_id")
 
 
-def clean_lookup(animal_codes: DataFrame, workbooks: DataFrame) -> DataFrame:
-    """One row per animal tag of usable workbooks: its code when unique, and the code count.
+def lookup_pairs(animal_codes: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Distinct (tag, stripped code) pairs of usable workbooks; invalid tags and blank codes dropped.
 
-    Rows with an invalid or non-positive tag, or a blank code, are dropped.
-    Distinct (tag, code) pairs are formed first, so a tag repeated in every
-    workbook is combined map-side before any shuffle.
+    Distinct raw texts are formed first, so a tag repeated in every workbook
+    is combined map-side before parsing and before any shuffle of parsed values.
     """
     usable = workbooks.where(has_required_sheets(F.col("sheet_names"))).select("source_file")
     texts = (
@@ -182,7 +181,15 @@ def clean_lookup(animal_codes: DataFrame, workbooks: DataFrame) -> DataFrame:
     )
     tag = parse_integer("tag_text")
     rows = texts.select(tag.value.alias("sheep_id"), blank_to_null("code_text").alias("animal_code"))
-    pairs = rows.where((F.col("sheep_id") > 0) & F.col("animal_code").isNotNull()).distinct()
+    return rows.where((F.col("sheep_id") > 0) & F.col("animal_code").isNotNull()).distinct()
+
+
+def clean_lookup(animal_codes: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """One row per animal tag of usable workbooks: its code when unique, and the code count.
+
+    Rows with an invalid or non-positive tag, or a blank code, are dropped.
+    """
+    pairs = lookup_pairs(animal_codes, workbooks)
     return pairs.groupBy("sheep_id").agg(
         F.count(F.lit(1)).cast("int").alias("code_count"), F.min("animal_code").alias("_code")
     ).select(

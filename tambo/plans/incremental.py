@@ -81,13 +81,13 @@ class IncrementalStar:
             return None
         return df.where(F.col("batch") <= self.last_batch())
 
-    def pending_files(self) -> list[str]:
-        """Listed workbooks not loaded yet, in export order; their names reach the driver."""
+    def pending_files(self, limit: int) -> list[str]:
+        """The next ``limit`` listed workbooks not loaded yet, in export order (a bounded top-k)."""
         listed = self.source.workbooks.select("source_file", "exported_at")
         log = self.loaded()
         if log is not None:
             listed = listed.join(log.select("source_file"), "source_file", "left_anti")
-        return [r.source_file for r in listed.orderBy("exported_at", "source_file").collect()]
+        return [r.source_file for r in listed.orderBy("exported_at", "source_file").limit(limit).collect()]
 
     def file_status(self) -> DataFrame:
         if self._files is None:
@@ -227,13 +227,14 @@ class IncrementalStar:
 
     def run(self, batch_size: int = 4, max_batches: int | None = None) -> int:
         """Load pending workbooks batch by batch; returns the number of batches run."""
-        pending = self.pending_files()
         done = 0
         batch = self.last_batch()
-        while pending and (max_batches is None or done < max_batches):
+        while max_batches is None or done < max_batches:
+            files = self.pending_files(batch_size)
+            if not files:
+                break
             batch += 1
-            self.run_batch(batch, pending[:batch_size])
-            pending = pending[batch_size:]
+            self.run_batch(batch, files)
             done += 1
         return done
 
