@@ -275,7 +275,8 @@ def lookup_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of observations equal in every cell except their sheet row."""
-    return checks.duplicate_groups(_build(spark, source_dir).distinct_raw)
+    b = _build(spark, source_dir)
+    return checks.duplicate_groups(b.status, b.source.milk_controls)
 
 
 def unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -311,9 +312,8 @@ def table_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
 def validate_only(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dry run: violations per rule; nothing is written."""
     b = _build(spark, source_dir)
-    usable_raw = b.distinct_raw.join(b.files.where("accepted").select("source_file"), "source_file", "left_semi")
-    surplus = checks.surplus_copy_rows(usable_raw)
-    return checks.validate_only(b.status, surplus, star.stage_of(b.stage_bands, F.col("days_in_milk")))
+    duplicates = checks.duplicate_groups(b.accepted, b.source.milk_controls)
+    return checks.validate_only(b.status, duplicates, star.stage_of(b.stage_bands, F.col("days_in_milk")))
 
 
 # Dimensions and fact -----------------------------------------------------------------------

@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tambo.functions.stage import stage_key
-from tambo.plans.cleaning import DATE_RULES, ROW_RULES, balance_difference, date_rule_columns, range_violation
+from tambo.plans.cleaning import (
+    DATE_RULES,
+    ROW_RULES,
+    balance_difference,
+    content_hash,
+    date_rule_columns,
+    range_violation,
+)
 from tambo.plans.layout import (
     FACT_ROLES,
     OBSERVATION_CELLS,
@@ -90,18 +97,18 @@ def lookup_coverage(accepted: DataFrame) -> DataFrame:
     ).orderBy("sheep_id")
 
 
-def duplicate_groups(distinct_raw: DataFrame, cells: tuple[str, ...] = OBSERVATION_CELLS) -> DataFrame:
+def duplicate_groups(status: DataFrame, raw: DataFrame, cells: tuple[str, ...] = OBSERVATION_CELLS) -> DataFrame:
     """Groups of observations equal in every raw cell (null equal to null), ignoring their sheet row.
 
-    Rows are first grouped on a 64-bit hash of the cells, a narrow map-side
-    combined aggregation; only rows whose hash repeats are compared cell by
-    cell, so the full-width shuffle touches just the candidate copies.
+    ``status`` holds one row per (source_file, sheet_row) with the 64-bit
+    ``content_hash`` computed during cleaning. Only rows whose hash repeats are
+    candidates; their raw cells are read back and compared exactly, so the
+    full-width grouping touches just the candidate copies, and a hash
+    collision can never merge different rows.
     """
-    hashed = distinct_raw.withColumn(
-        "_h", F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000null")) for c in cells])
-    )
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi")
+    repeated = status.groupBy("content_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    keys = status.join(repeated.select("content_hash"), "content_hash", "left_semi").select("source_file", "sheet_row")
+    candidates = raw.join(keys, ["source_file", "sheet_row"], "left_semi").dropDuplicates(["source_file", "sheet_row"])
     groups = candidates.groupBy(*cells).agg(
         F.count(F.lit(1)).cast("bigint").alias("copies"),
         F.min(F.struct("source_file", "sheet_row")).alias("_first"),
@@ -114,26 +121,12 @@ def duplicate_groups(distinct_raw: DataFrame, cells: tuple[str, ...] = OBSERVATI
     )
 
 
-def surplus_copy_rows(distinct_raw: DataFrame, cells: tuple[str, ...] = OBSERVATION_CELLS) -> DataFrame:
-    """(source_file, sheet_row) of every copy except the first of each duplicate group."""
-    hashed = distinct_raw.withColumn(
-        "_h", F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000null")) for c in cells])
-    )
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi")
-    firsts = candidates.groupBy(*cells).agg(F.min(F.struct("source_file", "sheet_row")).alias("_first"))
-    keyed = candidates.join(firsts, [candidates[c].eqNullSafe(firsts[c]) for c in cells], "inner")
-    return keyed.where(
-        (candidates["source_file"] != F.col("_first.source_file"))
-        | (candidates["sheet_row"] != F.col("_first.sheet_row"))
-    ).select(candidates["source_file"], candidates["sheet_row"])
-
-
-def validate_only(status: DataFrame, surplus: DataFrame, stage_of_days: Column) -> DataFrame:
+def validate_only(status: DataFrame, duplicates: DataFrame, stage_of_days: Column) -> DataFrame:
     """Violations per rule over all distinct rows, without writing anything.
 
-    ``surplus`` lists the surplus duplicate copies among rows of usable files;
-    ``stage_of_days`` maps days in milk to a stage key through the catalog.
+    ``duplicates`` are the duplicate groups among rows of usable files (their
+    surplus copies break the rule); ``stage_of_days`` maps days in milk to a
+    stage key through the catalog.
     """
     usable = ~F.col("broken_file_sheets") & ~F.col("broken_header_mismatch")
     counts = {
@@ -144,7 +137,7 @@ def validate_only(status: DataFrame, surplus: DataFrame, stage_of_days: Column)
         counts[r] = usable & F.col(f"broken_{r}")
     counts["stage_unmatched"] = usable & F.col("days_in_milk").isNotNull() & stage_of_days.isNull()
     report = _unpivot_counts(status, counts, "rule", "violations")
-    dup = surplus.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
+    dup = duplicates.agg(F.coalesce(F.sum("surplus"), F.lit(0)).cast("bigint").alias("violations")).select(
         F.lit("duplicate_rows").alias("rule"), "violations"
     )
     order = ["file_sheets", "header_mismatch", "invalid_cells", "required_values", "duplicate_rows",
@@ -239,9 +232,8 @@ def unique_keys(raw: DataFrame, lookup: DataFrame, tables: Mapping[str, DataFram
     contents are compared through a 64-bit hash per row, so the check is a
     fixed-width aggregation rather than a shuffle of whole rows.
     """
-    content = F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000null")) for c in OBSERVATION_CELLS])
     source_row = (
-        raw.select("source_file", "sheet_row", content.alias("_h"))
+        raw.select("source_file", "sheet_row", content_hash().alias("_h"))
         .groupBy("source_file", "sheet_row")
         .agg(F.min("_h").alias("_lo"), F.max("_h").alias("_hi"))
         .where(F.col("_lo") != F.col("_hi"))

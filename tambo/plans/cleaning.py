@@ -79,7 +79,7 @@ def typed_cells(raw: DataFrame) -> DataFrame:
     for name in TEXT_CELLS:
         values.append(F.nullif(normalize_label(name), F.lit("")).alias(name))
     parsed_raw = [F.col(c).alias(f"_raw_{c}") for c in MEASURE_CELLS + INTEGER_CELLS + DATE_CELLS]
-    first = raw.select("source_file", "sheet_row", *parsed_raw, *values)
+    first = raw.select("source_file", "sheet_row", "content_hash", *parsed_raw, *values)
     bad = []
     for c in MEASURE_CELLS + INTEGER_CELLS + DATE_CELLS:
         broken = F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull()
@@ -89,6 +89,7 @@ def typed_cells(raw: DataFrame) -> DataFrame:
     return first.select(
         "source_file",
         "sheet_row",
+        "content_hash",
         F.col("_raw_sheep_id").alias("sheep_id_text"),
         *[F.col(c) for c in MEASURE_CELLS + INTEGER_CELLS + DATE_CELLS + TEXT_CELLS],
         (F.col("_raw_group_space").isNull() | is_blank("_raw_group_space")).alias("has_missing_group_space"),
@@ -148,9 +149,22 @@ def row_rule_columns() -> dict[str, Column]:
     }
 
 
+CONTENT_NULL = "\u0000null"  # stands for a missing cell when hashing row contents
+
+
+def content_hash(cells: tuple[str, ...] = OBSERVATION_CELLS) -> Column:
+    """64-bit hash of a row's raw cells, with a missing cell distinct from any text."""
+    return F.xxhash64(*[F.coalesce(F.col(c), F.lit(CONTENT_NULL)) for c in cells])
+
+
 def parsed_cells(raw: DataFrame) -> DataFrame:
-    """The raw columns that cleaning reads (time cells are never parsed)."""
-    return raw.select("source_file", "sheet_row", *[c for c in OBSERVATION_CELLS if c in TYPED_CELLS])
+    """Key, content hash and the raw cells that cleaning parses (time cells are only hashed)."""
+    return raw.select(
+        "source_file",
+        "sheet_row",
+        content_hash().alias("content_hash"),
+        *[c for c in OBSERVATION_CELLS if c in TYPED_CELLS],
+    )
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
