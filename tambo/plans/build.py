@@ -66,7 +66,8 @@ class StarBuild:
 
     @cached_property
     def status(self) -> DataFrame:
-        typed = cleaning.typed_cells(cleaning.distinct_rows(cleaning.parsed_cells(self.source.milk_controls)))
+        distinct = cleaning.distinct_rows(cleaning.parsed_cells(self.source.milk_controls))
+        typed = cleaning.typed_cells(cleaning.with_content_hash(distinct))
         return self.materialize(cleaning.observation_status(typed, self.files, self.lookup), "status")
 
     @cached_property

@@ -62,9 +62,10 @@ def _integer_type(name: str) -> str:
 def typed_cells(raw: DataFrame) -> DataFrame:
     """Typed value of every parsed cell, plus invalid-text and missing-group-space flags.
 
-    Keeps source_file, sheet_row and the raw sheep_id text; time cells are
-    dropped. Each cell is parsed once: a first projection computes the values,
-    a second compares them with the raw text to find invalid cells.
+    Keeps source_file, sheet_row, a 64-bit hash of all raw cells (for finding
+    duplicate observations) and the raw sheep_id text; time cells are dropped.
+    Each cell is parsed once: a first projection computes the values, a second
+    compares them with the raw text to find invalid cells.
     """
     values: list[Column] = []
     for name in MEASURE_CELLS:
@@ -158,8 +159,13 @@ def content_hash(cells: tuple[str, ...] = OBSERVATION_CELLS) -> Column:
 
 
 def parsed_cells(raw: DataFrame) -> DataFrame:
-    """Key, content hash and the raw cells that cleaning parses (time cells are only hashed)."""
-    return raw.select(
+    """Key and every raw cell (time cells are only hashed, never parsed)."""
+    return raw.select("source_file", "sheet_row", *OBSERVATION_CELLS)
+
+
+def with_content_hash(rows: DataFrame) -> DataFrame:
+    """Distinct rows reduced to the parsed cells plus a hash of all their raw cells."""
+    return rows.select(
         "source_file",
         "sheet_row",
         content_hash().alias("content_hash"),

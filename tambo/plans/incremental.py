@@ -147,7 +147,8 @@ class IncrementalStar:
         files_df = self.spark.createDataFrame([(f,) for f in files], "source_file string")
         lookup = self._lookup(files)
         raw = self.source.milk_controls.join(files_df, "source_file", "left_semi")
-        typed = cleaning.typed_cells(cleaning.distinct_rows(cleaning.parsed_cells(raw)))
+        distinct = cleaning.distinct_rows(cleaning.parsed_cells(raw))
+        typed = cleaning.typed_cells(cleaning.with_content_hash(distinct))
         fresh = cleaning.observation_status(typed, self.file_status(), lookup).withColumn("_deleted", F.lit(False))
 
         previous = self.current_rows()
