@@ -12,6 +12,7 @@ columns and push filters down to the Parquet scans.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,13 +83,18 @@ MART_VIEWS = tuple(MART_SQL)
 
 
 def mart_frames(spark: SparkSession, tables: Mapping[str, DataFrame], prefix: str = "_star_") -> dict[str, DataFrame]:
-    """The eleven views as DataFrames over in-session star tables."""
+    """The views over in-session star tables, for every view whose tables are given."""
     names = {}
     for table, df in tables.items():
         name = f"{prefix}{table}"
         df.createOrReplaceTempView(name)
         names[table] = name
-    return {view: spark.sql(sql.format(**names)) for view, sql in MART_SQL.items()}
+    frames = {}
+    for view, sql in MART_SQL.items():
+        needed = set(re.findall(r"\{(\w+)\}", sql))
+        if needed <= names.keys():
+            frames[view] = spark.sql(sql.format(**names))
+    return frames
 
 
 def register_mart_views(spark: SparkSession, namespace: str, locations: Mapping[str, str]) -> list[str]:
