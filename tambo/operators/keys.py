@@ -7,8 +7,8 @@ sort the same way as the rows they hold, and whose size has a known bound
 when ``(source_file, sheet_row)`` is unique). Then:
 
 1. count rows per bucket (map-side partial aggregation, a tiny shuffle);
-2. turn the counts into start offsets with a running sum over the bucket
-   table, which is orders of magnitude smaller than the data;
+2. turn the counts into start offsets with a two-level running sum over the
+   bucket table, which is orders of magnitude smaller than the data;
 3. number rows inside each bucket with ``row_number`` partitioned by the
    bucket, and add the offset.
 
@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tambo.session import checkpoint_dir
+
 SHIFT = 16  # bucket width 2**16 rows for integer row positions
 
 
@@ -31,13 +33,37 @@ def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def bucket_offsets(df: DataFrame, bucket_names: Sequence[str]) -> DataFrame:
-    """Rows per bucket and the number of rows in all earlier buckets."""
+OFFSET_RANGES = 64  # range partitions of the bucket table for the two-level running sum
+
+
+def bucket_offsets(df: DataFrame, bucket_names: Sequence[str], ranges: int = OFFSET_RANGES) -> DataFrame:
+    """Rows per bucket and the number of rows in all earlier buckets.
+
+    The bucket table is range-partitioned on the bucket order into at most
+    ``ranges`` partitions. A running sum inside each partition and one over
+    the per-partition totals (``ranges`` rows) give every bucket's start, so
+    no task holds more than one range of the bucket table. The bucket table
+    with its range numbers is checkpointed to the session's shared
+    checkpoint folder, so both uses see one fixed assignment.
+    """
+    checkpoint_dir(df.sparkSession)
+    order = [F.col(b).asc_nulls_first() for b in bucket_names]
     counts = df.groupBy(*bucket_names).agg(F.count(F.lit(1)).alias("_bucket_rows"))
-    running = Window.orderBy(*[F.col(b).asc_nulls_first() for b in bucket_names]).rowsBetween(
-        Window.unboundedPreceding, -1
+    ranged = (
+        counts.repartitionByRange(ranges, *order)
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    totals = ranged.groupBy("_range").agg(F.sum("_bucket_rows").alias("_range_rows"))
+    before_range = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    range_start = totals.select(
+        "_range", F.coalesce(F.sum("_range_rows").over(before_range), F.lit(0)).alias("_range_start")
+    )
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local_start", F.coalesce(F.sum("_bucket_rows").over(within), F.lit(0)))
+    return local.join(F.broadcast(range_start), "_range").select(
+        *bucket_names, "_bucket_rows", (F.col("_range_start") + F.col("_local_start")).alias("_bucket_start")
     )
-    return counts.withColumn("_bucket_start", F.coalesce(F.sum("_bucket_rows").over(running), F.lit(0)))
 
 
 def _attach(tagged: DataFrame, table: DataFrame, bucket_names: Sequence[str]) -> DataFrame:
