@@ -219,6 +219,27 @@ def clean_lookup(animal_codes: DataFrame, workbooks: DataFrame) -> DataFrame:
     )
 
 
+# The cleaned lookup in SQL (DuckDB dialect) over the export tables: tags parsed as near-whole
+# numbers after Unicode trimming and decimal commas, codes trimmed, conflicts counted.
+_SQL_WHITESPACE = " || ".join(
+    f"chr({c})" for c in (9, 10, 11, 12, 13, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288)
+)
+LOOKUP_CODES_SQL = f"""
+WITH usable AS (
+  SELECT source_file FROM workbooks
+  WHERE list_contains(sheet_names, 'Hoja1') AND list_contains(sheet_names, 'CODIGOS ANIMALES')),
+parsed AS (
+  SELECT TRY_CAST(replace(trim(sheep_id, {_SQL_WHITESPACE}), ',', '.') AS DECIMAL(28,10)) AS x,
+         NULLIF(trim(animal_code, {_SQL_WHITESPACE}), '') AS code
+  FROM animal_codes WHERE source_file IN (SELECT source_file FROM usable)),
+pairs AS (
+  SELECT DISTINCT CAST(round(x) AS BIGINT) AS sheep_id, code FROM parsed
+  WHERE x IS NOT NULL AND abs(x - round(x)) <= 0.000000001 AND round(x) > 0 AND code IS NOT NULL)
+SELECT sheep_id, CASE WHEN COUNT(*) = 1 THEN MIN(code) END AS animal_code, CAST(COUNT(*) AS INTEGER) AS code_count
+FROM pairs GROUP BY sheep_id
+"""
+
+
 def observation_status(typed: DataFrame, files: DataFrame, lookup: DataFrame) -> DataFrame:
     """Typed values of every distinct observation row with one boolean per rule.
 
