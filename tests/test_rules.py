@@ -63,3 +63,21 @@ def test_header_contract_folding(spark):
     df = spark.createDataFrame(rows, "source_file string, sheet_name string, position int, header_text string")
     out = sorted((r.source_file, r.position) for r in header_mismatches(df).collect())
     assert out == [("degree", 12), ("short", 57)]
+
+
+def test_stage_function_for_sql_users(spark):
+    from tambo.functions.stage import register_stage_function
+
+    register_stage_function(spark, "stage_of_days")
+    got = spark.sql("SELECT stage_of_days(d) AS k FROM VALUES (0), (30), (31), (365), (366), (NULL) AS t(d)").collect()
+    assert [r.k for r in got] == [1, 1, 2, 7, 8, None]
+
+
+def test_enforce_fails_with_bounded_examples(spark):
+    from tambo.plans.checks import ValidationError, enforce
+
+    report = spark.range(50).withColumn("bad", F.col("id") % 2 == 0)
+    enforce(report, F.lit(False), "nothing fails")
+    with pytest.raises(ValidationError) as err:
+        enforce(report, F.col("bad"), "even ids", limit=3)
+    assert str(err.value).count("'id'") == 3
