@@ -1,0 +1 @@
+"""Column expressions: text clean-up, cell parsing, exact statistics, calendar parts and stages."""

@@ -1,0 +1 @@
+"""Operators that stay distributed at any size: dense numbering, tiles, trailing windows, lookups."""

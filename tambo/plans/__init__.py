@@ -1,0 +1 @@
+"""Cleaning, validation, star building, analyses, dashboard views and warehouse publication."""

@@ -1,0 +1 @@
+"""Export tables read with declared types, and workbook-level source checks."""
