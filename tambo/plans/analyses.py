@@ -524,3 +524,61 @@ SELECT MAKE_DATE(control_date_key // 10000, control_date_key // 100 % 100, contr
             AS DECIMAL(38,0)) / 10000 AS avg_milk_liters
 FROM fact_milk_control GROUP BY control_date_key ORDER BY control_date
 """
+
+MANAGEMENT_RANKING_SQL = """
+WITH g AS (
+  SELECT management_key, COUNT(*) AS n, COUNT(DISTINCT sheep_key) AS sheep,
+         SUM(CAST(total_milk_liters * 10000 AS HUGEINT)) AS u
+  FROM fact_milk_control GROUP BY management_key),
+a AS (SELECT SUM(n) AS big_n, SUM(u) AS big_u FROM g),
+r AS (
+  SELECT g.*, a.big_n, a.big_u, 100 * (g.u * a.big_n - g.n * a.big_u) AS num, g.n * a.big_u AS den FROM g, a)
+SELECT r.management_key, m.pen_id, m.group_space_code, m.group_space_label,
+       r.n AS observation_count, r.sheep AS sheep_count,
+       CAST((2 * r.u + r.n) // (2 * r.n) AS DECIMAL(38,0)) / 10000 AS avg_milk_liters,
+       CASE WHEN r.big_u <> 0 THEN
+         SIGN(r.num) * CAST((2 * ABS(r.num) * 100 + r.den) // (2 * r.den) AS DECIMAL(38,0)) / 100 END
+         AS pct_vs_overall_average,
+       RANK() OVER (ORDER BY CAST(r.u AS DOUBLE) / r.n DESC) AS production_rank
+FROM r JOIN dim_management m USING (management_key)
+ORDER BY production_rank, management_key
+"""
+
+TIME_ROLLUP_SQL = """
+WITH f AS (
+  SELECT f.sheep_key, CAST(f.total_milk_liters * 10000 AS HUGEINT) AS u, f.total_milk_liters AS v,
+         d.year, d.month, d.week_of_year, d.full_date
+  FROM fact_milk_control f JOIN dim_date d ON f.control_date_key = d.date_key),
+levels AS (
+  SELECT 'DAY' AS aggregation_level, year, month, week_of_year, full_date, * EXCLUDE (year, month, week_of_year, full_date)
+  FROM f
+  UNION ALL SELECT 'WEEK', year, NULL, week_of_year, NULL, * EXCLUDE (year, month, week_of_year, full_date) FROM f
+  UNION ALL SELECT 'MONTH', year, month, NULL, NULL, * EXCLUDE (year, month, week_of_year, full_date) FROM f
+  UNION ALL SELECT 'TOTAL', NULL, NULL, NULL, NULL, * EXCLUDE (year, month, week_of_year, full_date) FROM f)
+SELECT aggregation_level, year, month, week_of_year, full_date,
+       COUNT(*) AS observation_count, COUNT(DISTINCT sheep_key) AS sheep_count,
+       CAST((2 * SUM(u) + COUNT(*)) // (2 * COUNT(*)) AS DECIMAL(38,0)) / 10000 AS avg_milk_liters,
+       ROUND(CAST(MEDIAN(CAST(v AS DOUBLE)) AS DECIMAL(20,8)), 4) AS median_milk_liters,
+       SUM(v) AS total_milk_liters
+FROM levels GROUP BY aggregation_level, year, month, week_of_year, full_date
+"""
+
+OBSERVATIONS_PER_ANIMAL_SQL = """
+WITH c AS (SELECT sheep_key, COUNT(*) AS n FROM fact_milk_control GROUP BY sheep_key)
+SELECT COUNT(*) AS sheep_count, MIN(n) AS min_observations,
+       CAST((2 * SUM(n) * 100 + COUNT(*)) // (2 * COUNT(*)) AS DECIMAL(38,0)) / 100 AS avg_observations,
+       MEDIAN(CAST(n AS DOUBLE)) AS median_observations, MAX(n) AS max_observations,
+       COUNT(*) FILTER (WHERE n = 1) AS sheep_with_one_observation,
+       CAST((2 * COUNT(*) FILTER (WHERE n = 1) * 10000 + COUNT(*)) // (2 * COUNT(*)) AS DECIMAL(38,0)) / 100
+         AS pct_sheep_with_one_observation
+FROM c
+"""
+
+QUALITY_DISTRIBUTION_SQL = """
+WITH q AS (SELECT data_quality_key, COUNT(*) AS n FROM fact_milk_control GROUP BY data_quality_key),
+t AS (SELECT SUM(n) AS total FROM q)
+SELECT c.quality_code, c.quality_label, c.has_missing_group_space, q.n AS observation_count,
+       CAST((2 * q.n * 1000000 + t.total) // (2 * t.total) AS DECIMAL(38,0)) / 10000 AS percentage_of_total
+FROM q CROSS JOIN t JOIN dim_data_quality c USING (data_quality_key)
+ORDER BY observation_count DESC, quality_code
+"""

@@ -25,6 +25,9 @@ def star_duckdb(build):
     fact = f"{build.work_dir}/fact_milk_control"
     con.execute(f"CREATE VIEW fact_milk_control AS SELECT * FROM read_parquet('{fact}/*.parquet')")
     con.execute(f"CREATE VIEW dim_lactation_stage AS SELECT * FROM read_parquet('{build.path}/stage_bands.parquet')")
+    con.execute(f"CREATE VIEW dim_data_quality AS SELECT * FROM read_parquet('{build.path}/quality_codes.parquet')")
+    for name in ("dim_date", "dim_management"):
+        con.register(name, build.dims[name].toPandas())
     return con
 
 
@@ -79,6 +82,30 @@ def test_daily_summary_matches_reference_sql(spark, sample_dir, star_duckdb):
           star_duckdb.execute(analyses.DAILY_SUMMARY_SQL).fetchall())
 
 
+def _sorted(rows):
+    return sorted((tuple(r) for r in rows), key=repr)
+
+
+def test_management_ranking_matches_reference_sql(spark, sample_dir, star_duckdb):
+    _same([tuple(r) for r in jobs.management_ranking(spark, sample_dir).collect()],
+          star_duckdb.execute(analyses.MANAGEMENT_RANKING_SQL).fetchall())
+
+
+def test_time_rollup_matches_reference_sql(spark, sample_dir, star_duckdb):
+    _same(_sorted(jobs.time_rollup(spark, sample_dir).collect()),
+          _sorted(star_duckdb.execute(analyses.TIME_ROLLUP_SQL).fetchall()))
+
+
+def test_observations_per_animal_match_reference_sql(spark, sample_dir, star_duckdb):
+    _same([tuple(r) for r in jobs.observations_per_animal(spark, sample_dir).collect()],
+          star_duckdb.execute(analyses.OBSERVATIONS_PER_ANIMAL_SQL).fetchall())
+
+
+def test_quality_distribution_matches_reference_sql(spark, sample_dir, star_duckdb):
+    _same([tuple(r) for r in jobs.quality_distribution(spark, sample_dir).collect()],
+          star_duckdb.execute(analyses.QUALITY_DISTRIBUTION_SQL).fetchall())
+
+
 def test_time_rollup_levels_sum_to_total(spark, sample_dir):
     df = jobs.time_rollup(spark, sample_dir)
     totals = {r.aggregation_level: r.n for r in df.groupBy("aggregation_level").agg(F.sum("observation_count").alias("n")).collect()}
