@@ -582,3 +582,28 @@ SELECT c.quality_code, c.quality_label, c.has_missing_group_space, q.n AS observ
 FROM q CROSS JOIN t JOIN dim_data_quality c USING (data_quality_key)
 ORDER BY observation_count DESC, quality_code
 """
+
+ANIMAL_TREND_FULL_SQL = """
+WITH f AS (
+  SELECT s.animal_code, f.sheep_key,
+         MAKE_DATE(f.control_date_key // 10000, f.control_date_key // 100 % 100, f.control_date_key % 100)
+           AS control_date,
+         f.source_file, f.source_row_number, f.days_in_milk, f.total_milk_liters
+  FROM fact_milk_control f JOIN dim_sheep s USING (sheep_key)),
+eligible AS (SELECT sheep_key FROM f GROUP BY sheep_key HAVING COUNT(*) >= 5),
+w AS (
+  SELECT f.*, LAG(total_milk_liters) OVER series AS prev,
+         SUM(CAST(total_milk_liters * 10000 AS HUGEINT)) OVER last5 AS units, COUNT(*) OVER last5 AS k
+  FROM f WHERE sheep_key IN (SELECT sheep_key FROM eligible)
+  WINDOW series AS (PARTITION BY sheep_key ORDER BY control_date, source_file, source_row_number),
+         last5 AS (PARTITION BY sheep_key ORDER BY control_date, source_file, source_row_number
+                   ROWS BETWEEN 4 PRECEDING AND CURRENT ROW))
+SELECT animal_code, control_date, source_file, source_row_number, days_in_milk, total_milk_liters,
+       prev AS previous_control_milk_liters, total_milk_liters - prev AS change_vs_previous_control,
+       CAST((2 * units + k) // (2 * k) AS DECIMAL(38,0)) / 10000 AS moving_avg_5_controls
+FROM w
+"""
+
+ANIMAL_TREND_SQL = ANIMAL_TREND_FULL_SQL + """
+ORDER BY animal_code, control_date, source_file, source_row_number LIMIT 200
+"""

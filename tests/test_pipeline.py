@@ -26,7 +26,7 @@ def star_duckdb(build):
     con.execute(f"CREATE VIEW fact_milk_control AS SELECT * FROM read_parquet('{fact}/*.parquet')")
     con.execute(f"CREATE VIEW dim_lactation_stage AS SELECT * FROM read_parquet('{build.path}/stage_bands.parquet')")
     con.execute(f"CREATE VIEW dim_data_quality AS SELECT * FROM read_parquet('{build.path}/quality_codes.parquet')")
-    for name in ("dim_date", "dim_management"):
+    for name in ("dim_date", "dim_management", "dim_sheep"):
         con.register(name, build.dims[name].toPandas())
     return con
 
@@ -106,6 +106,13 @@ def test_quality_distribution_matches_reference_sql(spark, sample_dir, star_duck
           star_duckdb.execute(analyses.QUALITY_DISTRIBUTION_SQL).fetchall())
 
 
+def test_animal_trend_matches_reference_sql(spark, sample_dir, star_duckdb):
+    _same([tuple(r) for r in jobs.animal_trend(spark, sample_dir).collect()],
+          star_duckdb.execute(analyses.ANIMAL_TREND_SQL).fetchall())
+    _same(_sorted(jobs.animal_trend_full(spark, sample_dir).collect()),
+          _sorted(star_duckdb.execute(analyses.ANIMAL_TREND_FULL_SQL).fetchall()))
+
+
 def test_time_rollup_levels_sum_to_total(spark, sample_dir):
     df = jobs.time_rollup(spark, sample_dir)
     totals = {r.aggregation_level: r.n for r in df.groupBy("aggregation_level").agg(F.sum("observation_count").alias("n")).collect()}
