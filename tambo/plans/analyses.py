@@ -607,3 +607,22 @@ FROM w
 ANIMAL_TREND_SQL = ANIMAL_TREND_FULL_SQL + """
 ORDER BY animal_code, control_date, source_file, source_row_number LIMIT 200
 """
+
+
+def _guarded_corr_sql(x: str, name: str) -> str:
+    both = f"{x} IS NOT NULL AND total_milk_liters IS NOT NULL"
+    return (
+        f"CASE WHEN MIN({x}) FILTER (WHERE {both}) < MAX({x}) FILTER (WHERE {both}) "
+        f"AND MIN(total_milk_liters) FILTER (WHERE {both}) < MAX(total_milk_liters) FILTER (WHERE {both}) "
+        f"THEN CORR(CAST(total_milk_liters AS DOUBLE), CAST({x} AS DOUBLE)) END AS {name}"
+    )
+
+
+WEATHER_CORRELATIONS_SQL = (
+    "SELECT " + ", ".join(_guarded_corr_sql(col, name) for name, col in SAME_DAY_CORRELATIONS)
+    + " FROM fact_milk_control"
+)
+PREVIOUS_WEATHER_CORRELATIONS_SQL = (
+    "SELECT " + ", ".join(_guarded_corr_sql(col, name) for name, col in PREVIOUS_DAY_CORRELATIONS)
+    + " FROM fact_milk_control"
+)

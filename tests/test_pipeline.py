@@ -113,6 +113,13 @@ def test_animal_trend_matches_reference_sql(spark, sample_dir, star_duckdb):
           _sorted(star_duckdb.execute(analyses.ANIMAL_TREND_FULL_SQL).fetchall()))
 
 
+def test_correlations_match_reference_sql(spark, sample_dir, star_duckdb):
+    _same([tuple(r) for r in jobs.weather_correlations(spark, sample_dir).collect()],
+          star_duckdb.execute(analyses.WEATHER_CORRELATIONS_SQL).fetchall(), rel=1e-7)
+    _same([tuple(r) for r in jobs.previous_weather_correlations(spark, sample_dir).collect()],
+          star_duckdb.execute(analyses.PREVIOUS_WEATHER_CORRELATIONS_SQL).fetchall(), rel=1e-7)
+
+
 def test_time_rollup_levels_sum_to_total(spark, sample_dir):
     df = jobs.time_rollup(spark, sample_dir)
     totals = {r.aggregation_level: r.n for r in df.groupBy("aggregation_level").agg(F.sum("observation_count").alias("n")).collect()}
