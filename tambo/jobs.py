@@ -568,9 +568,10 @@ def lactation_curve_fit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, source_dir: str, batch_size: int = 4) -> DataFrame:
     """Load newly exported workbooks in batches into a resumable state; the current observations."""
-    from tambo.plans.incremental import OUTPUT_COLUMNS, IncrementalStar
+    from tambo.plans.incremental import OUTPUT_COLUMNS, STATE_FORMAT, IncrementalStar
 
     digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    inc = IncrementalStar(spark, _build(spark, source_dir).source, f"{work_root(spark)}/tambo_incremental/{digest}")
+    state = f"{work_root(spark)}/tambo_incremental/v{STATE_FORMAT}/{digest}"
+    inc = IncrementalStar(spark, _build(spark, source_dir).source, state)
     inc.run(batch_size=batch_size)
     return inc.fact().select(*OUTPUT_COLUMNS)

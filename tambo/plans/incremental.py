@@ -36,6 +36,8 @@ from tambo.plans.star import quality_key_of, stage_of
 from tambo.sources.tables import MilkSource
 from tambo.sources.workbooks import file_status, has_required_sheets
 
+STATE_FORMAT = 1  # bump when the layout of the state tables changes, so old state is never resumed
+
 OUTPUT_COLUMNS = (
     "source_file",
     "sheet_row",
