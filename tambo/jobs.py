@@ -566,7 +566,7 @@ def lactation_curve_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.lactation_curve_fit(_build(spark, source_dir).fact)
 
 
-def incremental_load(spark: SparkSession, source_dir: str, batch_size: int = 4) -> DataFrame:
+def incremental_load(spark: SparkSession, source_dir: str, batch_size: int = 8) -> DataFrame:
     """Load newly exported workbooks in batches into a resumable state; the current observations."""
     from tambo.plans.incremental import OUTPUT_COLUMNS, STATE_FORMAT, IncrementalStar
 
