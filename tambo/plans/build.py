@@ -41,7 +41,7 @@ class StarBuild:
         """Write ``df`` once as a Parquet table of this build and return the table."""
         path = f"{self.work_dir}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     @classmethod
     def for_source(cls, spark: SparkSession, path: str) -> "StarBuild":
