@@ -8,8 +8,8 @@ lives under one folder on shared storage:
                       (source_file, sheet_row), and the newest version wins
 ``keys/batch=<b>``    observation keys first assigned in batch ``b``
 ``sheep/batch=<b>``   animal-dimension members first seen in batch ``b``
-``loaded``            append-only log of (batch, source_file): a batch counts
-                      as done only once its files are in this log
+``loaded``            append-only log of (batch, source_file, exported_at): a
+                      batch counts as done only once its files are in this log
 
 Per batch, only the rows of the new workbooks are parsed. The lookup verdict
 of a row depends on every lookup sheet loaded so far, so rows loaded earlier
@@ -36,7 +36,7 @@ from tambo.plans.star import quality_key_of, stage_of
 from tambo.sources.tables import MilkSource
 from tambo.sources.workbooks import file_status, has_required_sheets
 
-STATE_FORMAT = 1  # bump when the layout of the state tables changes, so old state is never resumed
+STATE_FORMAT = 2  # bump when the layout of the state tables changes, so old state is never resumed
 
 OUTPUT_COLUMNS = (
     "source_file",
@@ -69,7 +69,7 @@ class IncrementalStar:
         return df
 
     def loaded(self) -> DataFrame | None:
-        return self._read("loaded", "batch bigint, source_file string")
+        return self._read("loaded", "batch bigint, source_file string, exported_at timestamp")
 
     def last_batch(self) -> int:
         log = self.loaded()
@@ -84,11 +84,15 @@ class IncrementalStar:
         return df.where(F.col("batch") <= self.last_batch())
 
     def pending_files(self, limit: int) -> list[str]:
-        """The next ``limit`` listed workbooks not loaded yet, in export order (a bounded top-k)."""
+        """The next ``limit`` workbook exports not loaded yet, in export order (a bounded top-k).
+
+        An export is a (source_file, exported_at) pair, so a workbook exported
+        again under the same name is pending again and replaces its rows.
+        """
         listed = self.source.workbooks.select("source_file", "exported_at")
         log = self.loaded()
         if log is not None:
-            listed = listed.join(log.select("source_file"), "source_file", "left_anti")
+            listed = listed.join(log.select("source_file", "exported_at"), ["source_file", "exported_at"], "left_anti")
         return [r.source_file for r in listed.orderBy("exported_at", "source_file").limit(limit).collect()]
 
     def file_status(self) -> DataFrame:
@@ -183,7 +187,9 @@ class IncrementalStar:
 
     def commit_batch(self, batch: int, files: list[str]) -> None:
         """Record the batch's files in the log; from here on the batch is published."""
-        log = self.spark.createDataFrame([(batch, f) for f in files], "batch bigint, source_file string")
+        names = self.spark.createDataFrame([(f,) for f in files], "source_file string")
+        exports = self.source.workbooks.join(names, "source_file", "left_semi").select("source_file", "exported_at")
+        log = exports.select(F.lit(batch).cast("bigint").alias("batch"), "source_file", "exported_at")
         log.coalesce(1).write.mode("append").parquet(f"{self.state}/loaded")
 
     def _visible(self, name: str, batch: int) -> DataFrame | None:
