@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tambo.llm.decontaminate import benchmark_overlaps
 from tambo.llm.near_dedup import near_duplicates
 from tambo.llm.nearest import nearest_vectors
 from tambo.llm.packing import packed_documents
+from tambo.llm.repeated_passages import remove_repeated_passages
 from tambo.llm.secret_scan import scan_secrets, secret_summary
 
 
@@ -33,3 +36,14 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest rows of every embedding whose vec_id is divisible by 50."""
     vectors = _table(spark, source_dir, "embeddings")
     return nearest_vectors(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold benchmark passages, with the item and the place of each."""
+    return benchmark_overlaps(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word counts and a digest of every document after removing 13-word passages of earlier documents."""
+    kept = remove_repeated_passages(_table(spark, source_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
