@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tambo.llm.decontaminate import benchmark_overlaps
+from tambo.llm.language import held_out, identify, train
 from tambo.llm.near_dedup import near_duplicates
 from tambo.llm.nearest import nearest_vectors
 from tambo.llm.packing import packed_documents
 from tambo.llm.repeated_passages import remove_repeated_passages
 from tambo.llm.secret_scan import scan_secrets, secret_summary
+from tambo.llm.warc import archived_pages
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -47,3 +49,16 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
     """Word counts and a digest of every document after removing 13-word passages of earlier documents."""
     kept = remove_repeated_passages(_table(spark, source_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from the labelled documents that are not held out."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "lang", held_out().alias("held_out"))
+    found = identify(docs.select("doc_id", "text", "held_out"), train(docs.where("NOT held_out")))
+    return found.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def archived_page_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All pages written to web archives that store equal payloads once, as read back from them."""
+    found = archived_pages(_table(spark, source_dir, "pages"))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
