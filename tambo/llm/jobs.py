@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tambo.llm.decontaminate import benchmark_overlaps
 from tambo.llm.language import held_out, identify, train
+from tambo.llm.licenses import scan_licenses
 from tambo.llm.near_dedup import near_duplicates
 from tambo.llm.nearest import nearest_vectors
 from tambo.llm.packing import packed_documents
+from tambo.llm.page_text import extract_text
 from tambo.llm.repeated_passages import remove_repeated_passages
 from tambo.llm.secret_scan import scan_secrets, secret_summary
 from tambo.llm.warc import archived_pages
@@ -62,3 +64,13 @@ def archived_page_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """All pages written to web archives that store equal payloads once, as read back from them."""
     found = archived_pages(_table(spark, source_dir, "pages"))
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_text(_table(spark, source_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence notices and texts in all documents."""
+    return scan_licenses(_table(spark, source_dir, "documents"))
