@@ -7,6 +7,7 @@ Archives are written and read by Spark, so they can lie in any store it reaches.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -87,7 +88,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     # Two line ends close a record, which is what the text writer puts after each value.
     rows.select(record.alias("value")).write.option("lineSep", _LINE * 2).option(
         "maxRecordsPerFile", RECORDS_PER_ARCHIVE
-    ).text(path)
+    ).text(path, compression="gzip")
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -117,7 +118,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for archive in batch.column("content"):
                 rows = []
-                for headers, block in parse_records(archive.as_py()):
+                for headers, block in parse_records(gzip.decompress(archive.as_py())):
                     response = headers["warc-type"] == "response"
                     payload = block[block.index(b"\r\n\r\n") + 4 :] if response else None
                     page_id = headers.get("page-id")
@@ -143,10 +144,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     responses = records.where("record_type = 'response'").groupBy(F.col("record_id").alias("original_id")).agg(
         F.min("page_id").alias("refers_to"), F.min("bytes").alias("own_bytes"), F.min("digest").alias("own_digest")
     )
-    return records.join(responses, "original_id", "left").select(
-        "page_id", "url", "payload", F.coalesce("bytes", "own_bytes").alias("payload_bytes"),
-        F.coalesce("digest", "own_digest").alias("payload_digest"), "record_type", "refers_to",
+    columns = ["page_id", "url", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    stored = records.where("record_type = 'response'").withColumns(
+        {"payload_bytes": F.col("bytes"), "payload_digest": F.col("digest"), "refers_to": F.lit(None).cast("long")}
     )
+    revisits = records.where("record_type = 'revisit'").join(responses, "original_id", "left").withColumns(
+        {"payload_bytes": F.col("own_bytes"), "payload_digest": F.col("own_digest")}
+    )
+    return stored.select(*columns).unionByName(revisits.select(*columns))
 
 
 def archived_pages(pages: DataFrame) -> DataFrame:
