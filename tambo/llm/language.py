@@ -54,6 +54,8 @@ def code_matrix(languages: int) -> np.ndarray:
 
     Few languages get every possible split; more get the best of many random codes.
     """
+    if languages < 2:
+        return np.zeros((languages, 0))
     if languages <= EXHAUSTIVE_LANGUAGES:
         splits = [(1, *rest) for rest in product((1, -1), repeat=languages - 1)][1:]
         return np.array(splits, dtype=np.float64).T.reshape(languages, -1)

@@ -166,7 +166,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
 
     Texts without words, null texts among them, link with nothing. Rows with a
     null doc_id link with nothing, have a null component_id and are kept. Rows
-    that repeat a doc_id each get a row. Only ``doc_id`` and ``text`` are read,
+    that repeat a doc_id each get a row, judged by its own text. Only ``doc_id`` and ``text`` are read,
     so further columns may have any names.
 
     Equal sets count once, however many copies there are. Each set is first
