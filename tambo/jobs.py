@@ -401,11 +401,10 @@ def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def _loaded(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse for ``source_dir`` with a star published from this session's build."""
-    b = _build(spark, source_dir)
+    """The warehouse for ``source_dir``; it is loaded only if no star was ever published there."""
     wh = warehouse_for(spark, source_dir)
-    if b.published_version is None:
-        b.published_version = refresh(spark, source_dir, wh)
+    if wh.published_version() is None:
+        refresh(spark, source_dir, wh)
     return wh
 
 
@@ -415,9 +414,7 @@ def refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse | None =
     wh = warehouse or warehouse_for(spark, source_dir)
     built = {t: df for t, df in b.star_tables().items()}
     flagged = b.clean.agg(F.count_if("has_missing_group_space").alias("actual"))
-    version = wh.refresh(built, b.stage_bands, b.quality_codes, flagged)
-    b.published_version = version
-    return version
+    return wh.refresh(built, b.stage_bands, b.quality_codes, flagged)
 
 
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -435,8 +432,11 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def preflight(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Checks that the published fact exists and both catalogs hold their seeded rows."""
-    return _loaded(spark, source_dir).preflight()
+    """Whether a fact is published yet and both catalogs hold their seeded rows; publishes nothing."""
+    source = _build(spark, source_dir).source
+    wh = warehouse_for(spark, source_dir)
+    wh.create_star_if_absent(source.stage_bands, source.quality_codes)
+    return wh.preflight()
 
 
 def _published(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

@@ -1,9 +1,9 @@
 """Lookup joins against dimension tables.
 
-Small dimensions are broadcast only after their row count is checked against
-a limit; larger ones fall back to a shuffled join, where adaptive execution
-splits a hot key. Range lookups against a tiny catalog become a ``CASE``
-expression built from the catalog rows, so they cost no join at all.
+Joins carry no hints: Spark broadcasts a dimension whose known size allows it
+and else shuffles, where adaptive execution splits a hot key. Range lookups
+against the lactation-stage catalog, a fixed list of a few bands, become a
+``CASE`` expression, so they cost no join at all.
 """
 
 from __future__ import annotations
@@ -13,18 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 2_000_000
-CATALOG_ROW_LIMIT = 10_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows, else leave it.
-
-    Counting runs on the (usually cached) dimension, never on the fact.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def band_case(
     bands: DataFrame,
@@ -34,16 +22,13 @@ def band_case(
     high: str,
     priority: str,
     result_type: str = "smallint",
-    max_rows: int = CATALOG_ROW_LIMIT,
 ) -> Column:
     """Key of the band holding ``value`` (inclusive bounds, null high is open).
 
     When bands overlap, the one with the highest ``priority`` wins; no match
-    gives null. The catalog is read to the driver, so its size is checked.
+    gives null. For fixed catalogs only, as their rows are read to the driver.
     """
-    rows = bands.select(key, low, high, priority).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"band catalog exceeds {max_rows} rows")
+    rows = bands.select(key, low, high, priority).collect()
     expr = None
     for row in sorted(rows, key=lambda r: r[priority], reverse=True):
         hit = value >= F.lit(row[low])

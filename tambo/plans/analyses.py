@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tambo.functions.numeric import exact_mean, exact_median, guarded_corr, rounded_ratio, settle_double
 from tambo.functions.stage import stage_key
-from tambo.operators.joins import sized_broadcast
 from tambo.operators.keys import SHIFT, ntile
 from tambo.operators.sequence import HOT_SERIES_ROWS, trailing_stats
 
@@ -54,7 +53,7 @@ def _unrounded_mean() -> Column:
 def stage_summary(fact: DataFrame, stage_bands: DataFrame) -> DataFrame:
     """Yield statistics per lactation stage, ranked by unrounded mean (descending)."""
     per_stage = fact.groupBy("lactation_stage_key").agg(*_yield_aggs())
-    bands = sized_broadcast(stage_bands)
+    bands = stage_bands
     joined = per_stage.join(bands, "lactation_stage_key", "inner")
     rank = F.rank().over(Window.orderBy(_unrounded_mean().desc()))
     return joined.select(
@@ -100,7 +99,7 @@ def time_rollup(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     DAY, WEEK and MONTH come from one grouping-sets aggregation (one scan);
     TOTAL is a global aggregate, so it appears once even for an empty fact.
     """
-    cal = sized_broadcast(
+    cal = (
         dim_date.select(F.col("date_key").alias("control_date_key"), "year", "month", "week_of_year", "full_date")
     )
     rows = fact.select("control_date_key", "sheep_key", MEASURE).join(cal, "control_date_key", "inner")
@@ -197,7 +196,7 @@ def management_ranking(fact: DataFrame, dim_management: DataFrame) -> DataFrame:
     den = F.col("_n") * all_units
     pct = F.when(F.col("_all_sum") != 0, rounded_ratio(num, den, 2, "decimal(14,2)"))
     rank = F.rank().over(Window.orderBy(_unrounded_mean().desc()))
-    dims = sized_broadcast(dim_management)
+    dims = dim_management
     return per.join(dims, "management_key", "inner").select(
         F.col("management_key").cast("int"),
         F.col("pen_id").cast("smallint"),
@@ -229,7 +228,7 @@ def quality_distribution(fact: DataFrame, quality_codes: DataFrame) -> DataFrame
     per = fact.groupBy("data_quality_key").agg(F.count(F.lit(1)).alias("_n"))
     per = per.withColumn("_all", F.sum("_n").over(Window.partitionBy()))
     pct = rounded_ratio(F.col("_n") * F.lit(100), F.col("_all"), 4, "decimal(14,4)")
-    return per.join(sized_broadcast(quality_codes), "data_quality_key", "inner").select(
+    return per.join(quality_codes, "data_quality_key", "inner").select(
         "quality_code",
         "quality_label",
         "has_missing_group_space",
@@ -382,16 +381,13 @@ def animal_trend(fact: DataFrame, dim_sheep: DataFrame, limit: int = 200,
 
     Each animal's series depends only on its own rows and holds at least five
     rows, so the first ``limit`` output rows come from the first ``limit``
-    qualifying animals in code order; only those animals are windowed.
+    qualifying animals in code order and those that share the last one's code;
+    only these are windowed.
     """
     sizes = fact.groupBy("sheep_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 5)
-    first = (
-        sizes.join(dim_sheep.select("sheep_key", "animal_code"), "sheep_key", "inner")
-        .orderBy("animal_code", "sheep_key")
-        .limit(limit)
-        .select("sheep_key", "animal_code")
-    )
-    first = F.broadcast(first)
+    coded = sizes.join(dim_sheep.select("sheep_key", "animal_code"), "sheep_key", "inner")
+    last_code = coded.orderBy("animal_code").limit(limit).agg(F.max("animal_code")).first()[0]
+    first = coded.where(F.col("animal_code") <= F.lit(last_code)).select("sheep_key", "animal_code")
     rows = fact.join(first.select("sheep_key"), "sheep_key", "left_semi")
     trend = _trend(rows, first, hot_rows)
     return trend.orderBy("animal_code", "control_date", "source_file", "source_row_number").limit(limit)

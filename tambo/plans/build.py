@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from tambo.plans import cleaning, star
 from tambo.session import checkpoint_dir
-from tambo.sources.tables import MilkSource
+from tambo.sources.tables import MilkSource, input_fingerprint
 from tambo.sources.workbooks import file_status
 
-_BUILDS: dict[tuple[str, str], "StarBuild"] = {}
+_BUILDS: dict[tuple[str, str], tuple[tuple[int, int], "StarBuild"]] = {}
 _LOCK = Lock()
 
 
@@ -34,7 +34,6 @@ class StarBuild:
         self.spark = spark
         self.path = path
         self.source = MilkSource(spark, path)
-        self.published_version: int | None = None
         self.work_dir = f"{checkpoint_dir(spark).rstrip('/')}/tambo_builds/{uuid.uuid4().hex}"
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
@@ -45,11 +44,13 @@ class StarBuild:
 
     @classmethod
     def for_source(cls, spark: SparkSession, path: str) -> "StarBuild":
+        """The build of the files that lie under ``path`` now; it is made anew when any of them changes."""
         key = (spark.sparkContext.applicationId, path.rstrip("/"))
+        inputs = input_fingerprint(spark, path)
         with _LOCK:
-            if key not in _BUILDS:
-                _BUILDS[key] = cls(spark, path)
-            return _BUILDS[key]
+            if key not in _BUILDS or _BUILDS[key][0] != inputs:
+                _BUILDS[key] = inputs, cls(spark, path)
+            return _BUILDS[key][1]
 
     @cached_property
     def files(self) -> DataFrame:
@@ -80,7 +81,7 @@ class StarBuild:
 
     @cached_property
     def clean_with_codes(self) -> DataFrame:
-        return self.status.where(~cleaning.any_rule_broken()).withColumn(
+        return cleaning.with_column_types(self.status.where(~cleaning.any_rule_broken())).withColumn(
             "group_space", F.coalesce("group_space", F.lit(-1))
         )
 

@@ -13,7 +13,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tambo.functions.stage import stage_key
 from tambo.plans.cleaning import (
     DATE_RULES,
     ROW_RULES,
@@ -320,7 +319,6 @@ def _table_rules(table: str, columns: list[str]) -> dict[str, Column]:
         for c, lo, hi in RANGE_RULES:
             if c in columns:
                 rules[f"range:{c}"] = ~range_violation(c, lo, hi)
-        rules["stage_matches_days"] = F.col("lactation_stage_key") == stage_key("days_in_milk")
     return rules
 
 

@@ -49,6 +49,13 @@ DATE_RULES = ("dim", "lambing_month", "weather_date", "day_before", "previous_we
 
 BALANCE_TOLERANCE = "0.01"
 LUNAR_INDEX_LIMIT = 31
+SMALLINT_LIMIT = 2**15 - 1
+FIRST_DATA_ROW = 2
+CALENDAR_YEARS = (1900, 2100)
+LONGEST_CODE = 20
+CATEGORY_CELLS = tuple(
+    f"{kind}_category{day}" for kind in ("wind_speed", "precipitation") for day in ("", "_previous_day")
+)
 
 
 def _any(cols: list[Column]) -> Column:
@@ -74,7 +81,7 @@ def typed_cells(raw: DataFrame) -> DataFrame:
         v = integer_value(name)
         if name == "group_space":
             v = F.when(~is_blank(name), v)
-        values.append(v.cast(_integer_type(name)).alias(name))
+        values.append(v.cast("bigint").alias(name))
     for name in DATE_CELLS:
         values.append(date_value(name).alias(name))
     for name in TEXT_CELLS:
@@ -83,7 +90,7 @@ def typed_cells(raw: DataFrame) -> DataFrame:
     first = raw.select("source_file", "sheet_row", "content_hash", *parsed_raw, *values)
     bad = []
     for c in MEASURE_CELLS + INTEGER_CELLS + DATE_CELLS:
-        broken = F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull()
+        broken = F.col(c).isNull() if c in DATE_CELLS else F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull()
         if c == "group_space":
             broken = broken & ~is_blank(f"_raw_{c}")
         bad.append(broken)
@@ -137,9 +144,17 @@ def row_rule_columns() -> dict[str, Column]:
         (F.col(c) < -LUNAR_INDEX_LIMIT) | (F.col(c) > LUNAR_INDEX_LIMIT)
         for c in ("lunar_phase_index", "lunar_phase_index_previous_day")
     ]
-    constraints = F.coalesce(
-        _any([F.col("sheep_id") <= 0, F.col("pen_id") <= 0, *lunar]), F.lit(False)
-    )
+    limits = [
+        F.col("sheet_row") < FIRST_DATA_ROW,
+        F.col("sheep_id") <= 0,
+        F.col("pen_id") <= 0,
+        F.col("group_space") < -1,
+        *[F.col(c) < 0 for c in CATEGORY_CELLS],
+        *[F.col(c) > SMALLINT_LIMIT for c in ("group_space", "pen_id", *CATEGORY_CELLS)],
+        *lunar,
+        *[~F.year(c).between(*CALENDAR_YEARS) for c in ("control_date", "lambing_date")],
+    ]
+    constraints = _any([F.coalesce(x, F.lit(False)) for x in limits])
     return {
         "invalid_cells": F.col("_invalid_cells"),
         "required_values": required,
@@ -253,6 +268,7 @@ def observation_status(typed: DataFrame, files: DataFrame, lookup: DataFrame) ->
         lookup.select("sheep_id", F.col("animal_code"), F.col("code_count").alias("_code_count")), "sheep_id", "left"
     )
     rules = row_rule_columns()
+    rules["constraints"] |= F.coalesce(F.length("animal_code") > LONGEST_CODE, F.lit(False))
     has_tag = F.col("sheep_id").isNotNull()
     rules["lookup_missing"] = has_tag & F.col("_code_count").isNull()
     rules["lookup_conflict"] = has_tag & F.coalesce(F.col("_code_count") > 1, F.lit(False))
@@ -262,6 +278,11 @@ def observation_status(typed: DataFrame, files: DataFrame, lookup: DataFrame) ->
     return flagged.drop("has_sheets", "header_ok", "_code_count", "_invalid_cells")
 
 
+def with_column_types(rows: DataFrame) -> DataFrame:
+    """Accepted rows with their integers in the clean table's types, which the rules have checked that they fit."""
+    return rows.withColumns({c: F.col(c).cast(_integer_type(c)) for c in INTEGER_CELLS})
+
+
 def any_rule_broken() -> Column:
     return _any([F.col(f"broken_{r}") for r in ROW_RULES])
 
@@ -275,7 +296,7 @@ def first_rule_broken() -> Column:
 
 def clean_rows(status: DataFrame) -> DataFrame:
     """Accepted observations in the clean layout; missing group space becomes -1."""
-    ok = status.where(~any_rule_broken())
+    ok = with_column_types(status.where(~any_rule_broken()))
     return ok.withColumn("group_space", F.coalesce("group_space", F.lit(-1))).select(*CLEAN_COLUMNS)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tambo.functions.calendar import calendar_columns, date_key
-from tambo.operators.joins import band_case, lookup_key, sized_broadcast
+from tambo.operators.joins import band_case, lookup_key
 from tambo.operators.keys import SHIFT, global_row_number
 from tambo.plans.layout import FACT_COLUMNS, MEASURE_CELLS
 
@@ -126,7 +126,7 @@ def stage_of(stage_bands: DataFrame, days: Column) -> Column:
 
 def quality_key_of(quality_codes: DataFrame, flag: Column) -> Column:
     """Data-quality key matching the missing-group-space flag."""
-    rows = quality_codes.select("data_quality_key", "has_missing_group_space").limit(100).collect()
+    rows = quality_codes.groupBy("has_missing_group_space").agg(F.min("data_quality_key").alias("data_quality_key")).collect()
     expr = None
     for r in rows:
         hit = flag == F.lit(r["has_missing_group_space"])
@@ -142,11 +142,11 @@ def resolved_keys(clean: DataFrame, dims: dict[str, DataFrame], stage_bands: Dat
                   quality_codes: DataFrame) -> DataFrame:
     """Clean rows with every looked-up surrogate key attached (null where missing)."""
     rows = lookup_key(clean, dims["dim_sheep"], [("sheep_id", "sheep_id")], "sheep_key", "sheep_key")
-    mgmt = sized_broadcast(dims["dim_management"])
+    mgmt = dims["dim_management"]
     rows = lookup_key(rows, mgmt, [("group_space", "group_space_code"), ("pen_id", "pen_id")],
                       "management_key", "management_key")
-    weather = sized_broadcast(dims["dim_weather_condition"])
-    lunar = sized_broadcast(dims["dim_lunar"])
+    weather = dims["dim_weather_condition"]
+    lunar = dims["dim_lunar"]
     for role, suffix in (("current", ""), ("previous", "_previous_day")):
         rows = lookup_key(
             rows, weather,

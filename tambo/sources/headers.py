@@ -40,7 +40,8 @@ def header_mismatches(sheet_headers: DataFrame, expected: tuple[str, ...] = EXPE
                       sheet_name: str = OBSERVATION_SHEET) -> DataFrame:
     """One row per (source_file, position) whose normalised header differs from the contract.
 
-    Positions missing on either side are reported with a null on that side.
+    Positions missing on either side are reported with a null on that side, so
+    a file without headers for the sheet is reported with all of them.
     Header cells are few per workbook, so the Python folding runs on a tiny
     input; the comparison itself is a per-file aggregation with no pairing of
     files against each other.
@@ -62,9 +63,10 @@ def header_mismatches(sheet_headers: DataFrame, expected: tuple[str, ...] = EXPE
         F.when(in_range, F.element_at(expected_arr, F.col("position").cast("int"))).alias("expected"),
     )
     differing = present.where(F.col("expected").isNull() | (F.col("found") != F.col("expected")))
+    own_position = F.when(F.col("sheet_name") == sheet_name, F.col("position").cast("int"))
     missing = (
-        cells.groupBy("source_file")
-        .agg(F.collect_set(F.col("position").cast("int")).alias("seen"))
+        sheet_headers.groupBy("source_file")
+        .agg(F.collect_set(own_position).alias("seen"))
         .select(
             "source_file",
             F.explode(F.array_except(F.sequence(F.lit(1), F.lit(n)), F.col("seen"))).alias("position"),

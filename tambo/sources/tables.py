@@ -62,6 +62,13 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in SOURCE_SCHEMAS[name]])
 
 
+def input_fingerprint(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Number of input files and a hash of their paths, sizes and times; no content is read."""
+    files = spark.read.format("binaryFile").load([f"{path.rstrip('/')}/{name}.parquet" for name in SOURCE_SCHEMAS])
+    found = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return found[0], found[1] or 0
+
+
 @dataclass
 class MilkSource:
     """The export tables found under one directory."""
