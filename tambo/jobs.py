@@ -72,6 +72,18 @@ def thi_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.thi_quartiles(_build(spark, source_dir).fact)
 
 
+def stage_weather_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean yield per lactation stage and THI quartile, to tell the effect of stage from that of heat."""
+    b = _build(spark, source_dir)
+    return analyses.stage_weather_summary(b.fact, b.stage_bands)
+
+
+def pen_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly mean yield per pen with its change from the week before."""
+    b = _build(spark, source_dir)
+    return analyses.pen_trend(b.fact, b.dims["dim_management"], b.dims["dim_date"])
+
+
 def management_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Management groups ranked by mean yield against the overall mean."""
     b = _build(spark, source_dir)

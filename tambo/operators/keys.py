@@ -126,9 +126,7 @@ def ntile(
     """
     bucket_names = [b for b, _ in buckets]
     tagged = df.withColumns({b: e for b, e in buckets})
-    offsets = bucket_offsets(tagged, bucket_names).withColumn(
-        "_n", F.sum("_bucket_rows").over(Window.partitionBy())
-    )
+    offsets = bucket_offsets(tagged, bucket_names).withColumn("_n", F.lit(df.count()).cast("bigint"))
     spans = offsets.select(
         *bucket_names,
         "_bucket_start",

@@ -150,10 +150,10 @@ def _yield_aggs_light(measure: str = MEASURE) -> list[Column]:
     ]
 
 
-def thi_quartiles(fact: DataFrame, tiles: int = 4) -> DataFrame:
-    """Equal-count THI buckets (ties by source row) with yield statistics and correlation."""
-    rows = fact.select("thi", "source_file", "source_row_number", MEASURE, "sheep_key")
-    tiled = ntile(
+def _with_thi_quartile(fact: DataFrame, tiles: int = 4) -> DataFrame:
+    """Yield rows with their equal-count THI bucket over the whole fact."""
+    rows = fact.select("thi", "source_file", "source_row_number", MEASURE, "sheep_key", "lactation_stage_key")
+    return ntile(
         rows,
         tiles,
         ["thi", "source_file", "source_row_number"],
@@ -161,7 +161,61 @@ def thi_quartiles(fact: DataFrame, tiles: int = 4) -> DataFrame:
          ("_br", F.shiftright(F.col("source_row_number").cast("bigint"), SHIFT))],
         "thi_quartile",
     )
-    per = tiled.groupBy("thi_quartile").agg(
+
+
+def stage_weather_summary(fact: DataFrame, stage_bands: DataFrame) -> DataFrame:
+    """Mean yield per lactation stage and THI quartile, compared with the stage's own mean."""
+    per = _with_thi_quartile(fact).groupBy("lactation_stage_key", "thi_quartile").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_distinct("sheep_key").alias("_sheep"), F.sum(MEASURE).alias("_sum")
+    )
+    stage = Window.partitionBy("lactation_stage_key")
+    per = per.withColumns({"_stage_n": F.sum("_n").over(stage), "_stage_sum": F.sum("_sum").over(stage)})
+    stage_units = F.col("_stage_sum") * F.lit(10_000)
+    num = (F.col("_sum") * F.lit(10_000) * F.col("_stage_n") - F.col("_n") * stage_units) * F.lit(100)
+    pct = F.when(F.col("_stage_sum") != 0, rounded_ratio(num, F.col("_n") * stage_units, 2, "decimal(14,2)"))
+    labels = stage_bands.select("lactation_stage_key", "stage_label", "stage_order")
+    return per.join(labels, "lactation_stage_key", "inner").select(
+        "lactation_stage_key",
+        "stage_label",
+        "stage_order",
+        F.col("thi_quartile").cast("int"),
+        F.col("_n").cast("bigint").alias("observation_count"),
+        F.col("_sheep").cast("bigint").alias("sheep_count"),
+        _mean4().alias("avg_milk_liters"),
+        pct.alias("pct_vs_stage_average"),
+    ).orderBy("stage_order", "thi_quartile")
+
+
+def pen_trend(fact: DataFrame, dim_management: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Mean yield per pen and ISO week, with the change from the same pen's week before."""
+    weeks = dim_date.select(
+        F.col("date_key").alias("control_date_key"), F.date_trunc("week", "full_date").cast("date").alias("week_start")
+    )
+    rows = fact.join(weeks, "control_date_key").join(dim_management.select("management_key", "pen_id"), "management_key")
+    per = rows.groupBy("pen_id", "week_start").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_distinct("sheep_key").alias("_sheep"), F.sum(MEASURE).alias("_sum")
+    )
+    earlier = Window.partitionBy("pen_id").orderBy("week_start")
+    per = per.withColumn("_mean", _mean4())
+    adjacent = F.lag("week_start").over(earlier) == F.date_sub("week_start", 7)
+    per = per.withColumn("_before", F.when(adjacent, F.lag("_mean").over(earlier)))
+    change = F.col("_mean") - F.col("_before")
+    pct = rounded_ratio(change * F.lit(1_000_000), F.col("_before") * F.lit(10_000), 2, "decimal(14,2)")
+    return per.select(
+        F.col("pen_id").cast("smallint"),
+        "week_start",
+        F.col("_n").cast("bigint").alias("observation_count"),
+        F.col("_sheep").cast("bigint").alias("sheep_count"),
+        F.col("_mean").alias("avg_milk_liters"),
+        F.col("_before").alias("previous_week_avg_milk_liters"),
+        change.cast("decimal(14,4)").alias("change_milk_liters"),
+        F.when(F.col("_before") != 0, pct).alias("change_pct"),
+    ).orderBy("pen_id", "week_start")
+
+
+def thi_quartiles(fact: DataFrame, tiles: int = 4) -> DataFrame:
+    """Equal-count THI buckets (ties by source row) with yield statistics and correlation."""
+    per = _with_thi_quartile(fact, tiles).groupBy("thi_quartile").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("thi").alias("min_thi"),
         F.max("thi").alias("max_thi"),
