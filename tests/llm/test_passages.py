@@ -1,28 +1,49 @@
+import random
+
 from tambo.llm.decontaminate import benchmark_overlaps
-from tambo.llm.repeated_passages import remove_repeated_passages
+from tambo.llm.repeated_passages import _crowded_prefixes, remove_repeated_passages
 
 
-def test_removal_equals_brute_force(documents, odd_rows):
-    found = remove_repeated_passages(documents(odd_rows)).collect()
-    texts = [(i, (t or "").encode().split()) for i, t in odd_rows]
+def brute_force(rows, length=13):
+    texts = [(i, (t or "").encode().split()) for i, t in rows]
     first = {}
     for i, words in texts:
-        for at in range(len(words) - 12):
+        for at in range(len(words) - length + 1):
             if i is not None:
-                key = tuple(words[at : at + 13])
+                key = tuple(words[at : at + length])
                 first[key] = min(first.get(key, i), i)
     expected = []
     for i, words in texts:
         gone = set()
-        for at in range(len(words) - 12):
-            if i is not None and first[tuple(words[at : at + 13])] < i:
-                gone |= set(range(at, at + 13))
+        for at in range(len(words) - length + 1):
+            if i is not None and first[tuple(words[at : at + length])] < i:
+                gone |= set(range(at, at + length))
         kept = b" ".join(w for at, w in enumerate(words) if at not in gone).decode()
         expected.append((i, len(words), len(gone), kept))
+    return expected
+
+
+def test_removal_equals_brute_force(documents, odd_rows):
+    found = remove_repeated_passages(documents(odd_rows)).collect()
+    expected = brute_force(odd_rows)
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
     assert any(row[2] for row in expected)
 
 
+def test_lines_in_most_documents_are_split_over_tasks(documents):
+    rng = random.Random(3)
+    line = [f"l{n}" for n in range(16)]
+    rows = []
+    for number in range(2500):
+        own = [f"w{rng.randrange(60)}" for _ in range(rng.randrange(12))]
+        # Some texts change the line's end, so that one frequent prefix leads to several passages.
+        rows.append((number // 2 * 2, " ".join(own + line[: rng.choice((16, 16, 9))] + own[::-1])))
+    docs = documents(rows)
+    assert len(_crowded_prefixes(docs.selectExpr("doc_id", "cast(text AS binary) AS data"), 13)) > 0
+    found = remove_repeated_passages(docs.repartition(6)).collect()
+    assert sorted(map(tuple, found)) == sorted(brute_force(rows))
+
+
 def test_benchmark_passages_are_found_despite_replaced_words(spark, documents):
     item = [f"q{n}" for n in range(40)]
     replaced = [w if n % 9 else "other" for n, w in enumerate(item)]
