@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tambo.functions.calendar import date_key as date_key_of
 from tambo.functions.stage import stage_key
-from tambo.plans import analyses, cells, checks, cleaning, star
+from tambo.plans import analyses, cells, checks, cleaning, star, yields
 from tambo.plans.build import StarBuild
 from tambo.plans.marts import MART_VIEWS, mart_frames
 from tambo.plans.warehouse import Warehouse
@@ -136,6 +136,24 @@ def observations_per_animal(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.observations_per_animal(_build(spark, source_dir).fact)
 
 
+def lactation_yields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated litres per animal and lactation, by which animals are kept or culled."""
+    b = _build(spark, source_dir)
+    return yields.lactation_yields(b.fact, b.dims["dim_sheep"])
+
+
+def management_adjusted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group spaces and pens compared at equal lactation stage."""
+    b = _build(spark, source_dir)
+    return yields.management_adjusted(b.fact, b.dims["dim_management"])
+
+
+def yield_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Controls far from what the animal's earlier controls foretell, to check animal or record."""
+    b = _build(spark, source_dir)
+    return yields.yield_alerts(b.fact, b.dims["dim_sheep"])
+
+
 # Sources and cleaning ----------------------------------------------------------------------
 
 

@@ -1,119 +1,68 @@
-"""Per-series lag and trailing moving aggregates that survive a hot series.
+"""Per-series lag and trailing aggregates whose work per task stays bounded.
 
 A window ``PARTITION BY series ORDER BY ...`` sends a whole series to one
-task. One series (for instance the placeholder tag given to unidentified
-animals) can hold a large share of all rows, so series above a row threshold
-take another path: their rows are cut into *chunks*, a coarsening of the
-order with a bounded size, and each chunk receives as *halo* the last
-``lookback`` rows that precede it. A window over chunk plus halo then gives
-exactly the values of the full-series window, with no task holding more than
-one chunk and its halo.
-
-The halo of a chunk comes from the tails (last ``lookback`` rows) of the
-``lookback`` chunks before it: every chunk holds at least one row, so those
-tails always contain the ``lookback`` preceding rows. Only the small per-chunk
-table of tails is windowed per series.
-
-Series below the threshold use the plain window; their row counts are bounded
-by the threshold. The set of hot series is bounded by rows / threshold, which
-bounds the broadcast used to route rows.
+task, and one series (for instance the placeholder tag given to unidentified
+animals) can hold a large share of all rows. Here rows are range-partitioned
+on series and order together, so a long series spreads over many partitions.
+Each partition receives as *halo* the last ``lookback`` rows that precede it;
+a window over partition plus halo then gives exactly the values of the
+full-series window. All series take this one path.
+
+Halos come from a table of at most ``lookback`` rows per partition, whose size
+depends on the number of partitions and not on the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-HOT_SERIES_ROWS = 200_000
-
-
-def _trailing(df: DataFrame, partition: Sequence[str], order: Sequence[str], value: str, lookback: int) -> DataFrame:
-    w = Window.partitionBy(*partition).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    frame = w.rowsBetween(-lookback, 0)
-    return df.withColumns(
-        {
-            "previous_value": F.lag(value, 1).over(w),
-            "trailing_sum": F.sum(value).over(frame),
-            "trailing_count": F.count(value).over(frame),
-        }
-    )
+from tambo.session import checkpoint_dir
 
 
 def trailing_stats(
-    df: DataFrame,
-    series: str,
-    order: Sequence[str],
-    value: str,
-    chunks: Sequence[tuple[str, Column]],
-    lookback: int = 4,
-    min_rows: int = 1,
-    hot_rows: int = HOT_SERIES_ROWS,
+    df: DataFrame, series: str, order: Sequence[str], value: str, lookback: int = 4, min_rows: int = 1
 ) -> DataFrame:
     """Add previous_value, trailing_sum and trailing_count to each row of each series.
 
-    ``order`` must be unique within a series. ``chunks`` are (name, expression)
-    pairs that coarsen ``order`` with bounded size. Series with fewer than
+    ``order`` must be unique within a series. Series with fewer than
     ``min_rows`` rows are dropped; trailing values cover the row and up to
-    ``lookback`` earlier rows.
+    ``lookback`` earlier rows. The partitioned rows are checkpointed, so the
+    halos and the rows see one assignment.
     """
-    sizes = df.groupBy(series).agg(F.count(F.lit(1)).alias("_series_rows"))
-    hot = sizes.where(F.col("_series_rows") > hot_rows).select(series, F.lit(True).alias("_hot"))
-    routed = df.join(F.broadcast(hot), series, "left")
-
-    normal = routed.where(F.col("_hot").isNull()).drop("_hot")
-    normal = normal.withColumn("_series_rows", F.count(F.lit(1)).over(Window.partitionBy(series)))
-    normal = _trailing(normal.where(F.col("_series_rows") >= min_rows), [series], order, value, lookback)
-    normal = normal.drop("_series_rows")
-
-    hot_part = _hot_series(routed.where(F.col("_hot")).drop("_hot"), series, order, value, chunks, lookback)
-    if min_rows > hot_rows:
-        hot_part = hot_part.join(sizes.where(F.col("_series_rows") >= min_rows).select(series), series, "left_semi")
-    return normal.unionByName(hot_part)
-
-
-def _hot_series(
-    rows: DataFrame,
-    series: str,
-    order: Sequence[str],
-    value: str,
-    chunks: Sequence[tuple[str, Column]],
-    lookback: int,
-) -> DataFrame:
-    chunk_names = [c for c, _ in chunks]
-    keys = [series, *chunk_names]
-    tagged = rows.withColumns({c: e for c, e in chunks})
-    order_cols = [F.col(c).asc_nulls_first() for c in order]
-
-    last_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
-    tail_item = F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))
+    if min_rows > 1:
+        sizes = df.groupBy(series).agg(F.count(F.lit(1)).alias("_rows"))
+        df = df.join(sizes.where(F.col("_rows") >= min_rows).select(series), series, "left_semi")
+    checkpoint_dir(df.sparkSession)
+    keys = [series, *order]
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = (
+        df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in keys])
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    from_end = Window.partitionBy("_part").orderBy(*[F.col(c).desc_nulls_last() for c in keys])
     tails = (
-        tagged.withColumn("_from_end", F.row_number().over(last_first))
+        members.select("_part", *keys, value)
+        .withColumn("_from_end", F.row_number().over(from_end))
         .where(F.col("_from_end") <= lookback)
-        .groupBy(*keys)
-        .agg(F.collect_list(tail_item).alias("_tail"))
-    )
-    before = Window.partitionBy(series).orderBy(*[F.col(c).asc_nulls_first() for c in chunk_names]).rowsBetween(
-        -lookback, -1
+        .groupBy("_part")
+        .agg(F.sort_array(F.collect_list(F.struct(*keys, F.col(value).alias("_v")))).alias("_tail"))
     )
-    gathered = F.sort_array(F.flatten(F.collect_list("_tail").over(before)))
+    # Every partition in this table holds a row, so the last ``lookback`` of them hold enough.
+    before = Window.orderBy("_part").rowsBetween(-lookback, -1)
     halos = (
-        tails.withColumn("_halo", gathered)
-        .select(*keys, F.slice("_halo", F.greatest(F.size("_halo") - lookback + 1, F.lit(1)), lookback).alias("_halo"))
-        .select(*keys, F.explode("_halo").alias("_h"))
-        .select(*keys, *[F.col(f"_h.{c}").alias(c) for c in order], F.col("_h._v").alias(value))
-        .withColumn("_is_halo", F.lit(True))
-    )
-    members = tagged.withColumn("_is_halo", F.lit(False))
-    combined = members.unionByName(halos, allowMissingColumns=True)
-    w = Window.partitionBy(*keys).orderBy(*order_cols)
-    frame = w.rowsBetween(-lookback, 0)
-    out = combined.withColumns(
-        {
-            "previous_value": F.lag(value, 1).over(w),
-            "trailing_sum": F.sum(value).over(frame),
-            "trailing_count": F.count(value).over(frame),
-        }
+        tails.select("_part", F.flatten(F.collect_list("_tail").over(before)).alias("_halo"))
+        .select("_part", F.explode(F.slice("_halo", F.greatest(F.size("_halo") - lookback + 1, F.lit(1)), lookback)).alias("_h"))
+        .select("_part", *[F.col(f"_h.{c}").alias(c) for c in keys], F.col("_h._v").alias(value), F.lit(True).alias("_is_halo"))
     )
-    return out.where(~F.col("_is_halo")).drop("_is_halo", *chunk_names)
+    both = members.withColumn("_is_halo", F.lit(False)).unionByName(halos, allowMissingColumns=True)
+    rows = Window.partitionBy("_part", series).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    trailing = rows.rowsBetween(-lookback, 0)
+    return both.withColumns({
+        "previous_value": F.lag(value, 1).over(rows),
+        "trailing_sum": F.sum(value).over(trailing),
+        "trailing_count": F.count(value).over(trailing),
+    }).where(~F.col("_is_halo")).drop("_is_halo", "_part")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tambo.functions.numeric import exact_mean, exact_median, guarded_corr, rounded_ratio, settle_double
 from tambo.functions.stage import stage_key
 from tambo.operators.keys import SHIFT, ntile
-from tambo.operators.sequence import HOT_SERIES_ROWS, trailing_stats
+from tambo.operators.sequence import trailing_stats
 
 MEASURE = "total_milk_liters"
 
@@ -394,7 +394,7 @@ TREND_COLUMNS = (
 )
 
 
-def _trend(fact_rows: DataFrame, codes: DataFrame, hot_rows: int) -> DataFrame:
+def _trend(fact_rows: DataFrame, codes: DataFrame) -> DataFrame:
     rows = fact_rows.select(
         "sheep_key", date_of_key("control_date_key"), "source_file", "source_row_number", "days_in_milk", MEASURE
     )
@@ -403,11 +403,8 @@ def _trend(fact_rows: DataFrame, codes: DataFrame, hot_rows: int) -> DataFrame:
         "sheep_key",
         ["control_date", "source_file", "source_row_number"],
         MEASURE,
-        [("_cd", F.col("control_date")), ("_cf", F.col("source_file")),
-         ("_cr", F.shiftright(F.col("source_row_number").cast("bigint"), SHIFT))],
         lookback=4,
         min_rows=5,
-        hot_rows=hot_rows,
     )
     out = stats.join(codes, "sheep_key", "inner")
     return out.select(
@@ -423,14 +420,13 @@ def _trend(fact_rows: DataFrame, codes: DataFrame, hot_rows: int) -> DataFrame:
     )
 
 
-def animal_trend_full(fact: DataFrame, dim_sheep: DataFrame, hot_rows: int = HOT_SERIES_ROWS) -> DataFrame:
+def animal_trend_full(fact: DataFrame, dim_sheep: DataFrame) -> DataFrame:
     """Previous control, change and five-control moving mean for every animal with 5+ controls."""
     codes = dim_sheep.select("sheep_key", "animal_code")
-    return _trend(fact, codes, hot_rows)
+    return _trend(fact, codes)
 
 
-def animal_trend(fact: DataFrame, dim_sheep: DataFrame, limit: int = 200,
-                 hot_rows: int = HOT_SERIES_ROWS) -> DataFrame:
+def animal_trend(fact: DataFrame, dim_sheep: DataFrame, limit: int = 200) -> DataFrame:
     """The first ``limit`` trend rows by animal code, date and source row.
 
     Each animal's series depends only on its own rows and holds at least five
@@ -443,7 +439,7 @@ def animal_trend(fact: DataFrame, dim_sheep: DataFrame, limit: int = 200,
     last_code = coded.orderBy("animal_code").limit(limit).agg(F.max("animal_code")).first()[0]
     first = coded.where(F.col("animal_code") <= F.lit(last_code)).select("sheep_key", "animal_code")
     rows = fact.join(first.select("sheep_key"), "sheep_key", "left_semi")
-    trend = _trend(rows, first, hot_rows)
+    trend = _trend(rows, first)
     return trend.orderBy("animal_code", "control_date", "source_file", "source_row_number").limit(limit)
 
 

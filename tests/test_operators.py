@@ -35,16 +35,14 @@ def test_equal_values_fill_tiles_in_sql_sizes(spark):
     assert [r["count"] for r in sizes] == [3, 3, 2, 2]
 
 
-def test_hot_series_path_equals_plain_window(spark):
+def test_trailing_values_equal_a_plain_window(spark):
     rng = random.Random(5)
     rows = [(0, rng.randint(1, 40), i, rng.randint(1, 900)) for i in range(400)]
     rows += [(k, rng.randint(1, 40), 1000 + i, rng.randint(1, 900)) for k in range(1, 30) for i in range(k % 7)]
     df = spark.createDataFrame(rows, "a int, d int, r int, v int")
-    chunks = [("_cd", F.col("d")), ("_cr", F.shiftright(F.col("r").cast("bigint"), 3))]
-    split = trailing_stats(df, "a", ["d", "r"], "v", chunks, lookback=4, min_rows=5, hot_rows=50)
-    plain = trailing_stats(df, "a", ["d", "r"], "v", chunks, lookback=4, min_rows=5, hot_rows=10**9)
+    # One series holds most rows, so it spreads over several partitions.
+    split = trailing_stats(df, "a", ["d", "r"], "v", lookback=4, min_rows=5)
     cols = ["a", "d", "r", "v", "previous_value", "trailing_sum", "trailing_count"]
-    assert sorted(split.select(cols).collect()) == sorted(plain.select(cols).collect())
     w = Window.partitionBy("a").orderBy("d", "r")
     brute = (
         df.withColumn("n", F.count("*").over(Window.partitionBy("a")))
