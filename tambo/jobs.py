@@ -18,6 +18,8 @@ from tambo.functions.calendar import date_key as date_key_of
 from tambo.functions.stage import stage_key
 from tambo.plans import analyses, cells, checks, cleaning, star, yields
 from tambo.plans.build import StarBuild
+from tambo.plans.catalog import data_dictionary
+from tambo.plans.layout import STAR_TABLES
 from tambo.plans.marts import MART_VIEWS, mart_frames
 from tambo.plans.warehouse import Warehouse
 from tambo.plans.warehouse import reconcile_load as reconcile_load_report
@@ -339,11 +341,18 @@ def table_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.table_constraints(_build(spark, source_dir).star_tables())
 
 
-def validate_only(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Dry run: violations per rule; nothing is written."""
+def validate_only(spark: SparkSession, source_dir: str, enforce: bool = False) -> DataFrame:
+    """Dry run: violations per rule; no star table is published.
+
+    With ``enforce`` it raises ``ValidationError`` with up to ten rejected rows, or the broken rules.
+    """
     b = _build(spark, source_dir)
     duplicates = checks.duplicate_groups(b.accepted, b.source.milk_controls)
-    return checks.validate_only(b.status, duplicates, star.stage_of(b.stage_bands, F.col("days_in_milk")))
+    report = checks.validate_only(b.status, duplicates, star.stage_of(b.stage_bands, F.col("days_in_milk")))
+    if enforce:
+        checks.enforce(cleaning.quarantine(b.status), F.lit(True), "rejected source rows")
+        checks.enforce(report, ~F.col("passed"), "broken rules")
+    return report
 
 
 # Dimensions and fact -----------------------------------------------------------------------
@@ -392,22 +401,28 @@ def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact.select("source_file", F.col("source_row_number").alias("sheet_row"), "milk_control_key")
 
 
-def resolve_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each observation's seven looked-up surrogate keys and the number of misses."""
+def resolve_keys(spark: SparkSession, source_dir: str, enforce: bool = False) -> DataFrame:
+    """Each observation's seven looked-up surrogate keys and the number of misses; ``enforce`` raises on a miss."""
     r = _build(spark, source_dir).resolved
     looked_up = ["sheep_key", "management_key", "current_weather_condition_key", "previous_weather_condition_key",
                  "current_lunar_key", "previous_lunar_key", "data_quality_key"]
     misses = sum((F.col(c).isNull().cast("int") for c in looked_up), F.lit(0))
-    return r.select("source_file", "sheet_row", *looked_up, misses.cast("int").alias("misses"))
+    keys = r.select("source_file", "sheet_row", *looked_up, misses.cast("int").alias("misses"))
+    if enforce:
+        checks.enforce(keys, F.col("misses") > 0, "observations without a dimension row")
+    return keys
 
 
-def band_join(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each observation's lactation stage from the catalog by days in milk."""
+def band_join(spark: SparkSession, source_dir: str, enforce: bool = False) -> DataFrame:
+    """Each observation's lactation stage from the catalog by days in milk; ``enforce`` raises if one has none."""
     b = _build(spark, source_dir)
-    return b.clean.select(
+    stages = b.clean.select(
         "source_file", "sheet_row", "days_in_milk",
         star.stage_of(b.stage_bands, F.col("days_in_milk")).alias("lactation_stage_key"),
     )
+    if enforce:
+        checks.enforce(stages, F.col("lactation_stage_key").isNull(), "observations without a lactation stage")
+    return stages
 
 
 def build_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -425,9 +440,12 @@ def stage_function(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse that holds the star loaded from ``source_dir`` (under the shared work folder)."""
+    """The warehouse that holds the star loaded from ``source_dir`` (under the shared work folder).
+
+    Each export folder has its own namespaces, ``mart_namespace`` and ``star_namespace`` of the result.
+    """
     digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return Warehouse(spark, f"{work_root(spark)}/tambo_warehouse/{digest}")
+    return Warehouse(spark, f"{work_root(spark)}/tambo_warehouse/{digest}", f"milk_mart_{digest}", f"milk_star_{digest}")
 
 
 def _loaded(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -444,7 +462,7 @@ def refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse | None =
     wh = warehouse or warehouse_for(spark, source_dir)
     built = {t: df for t, df in b.star_tables().items()}
     flagged = b.clean.agg(F.count_if("has_missing_group_space").alias("actual"))
-    return wh.refresh(built, b.stage_bands, b.quality_codes, flagged)
+    return wh.refresh(built, b.stage_bands, b.quality_codes, flagged, cleaning.quarantine(b.status))
 
 
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -501,6 +519,13 @@ def grain_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.grain_check(_published(spark, source_dir)["fact_milk_control"])
 
 
+def star_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data dictionary of the published star: every column with its type and counts of values."""
+    wh = _loaded(spark, source_dir)
+    wh.register_star()
+    return data_dictionary(spark, wh.star_namespace, STAR_TABLES)
+
+
 def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register the eleven views over the published star; row and column count per view."""
     wh = _loaded(spark, source_dir)

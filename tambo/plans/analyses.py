@@ -31,13 +31,27 @@ def _yield_aggs(measure: str = MEASURE) -> list[Column]:
         F.count(F.lit(1)).alias("_n"),
         F.count_distinct("sheep_key").alias("_sheep"),
         F.sum(measure).alias("_sum"),
-        exact_median(measure).alias("_median"),
         F.stddev_samp(F.col(measure).cast("double")).alias("_stddev"),
         F.min(measure).alias("_min"),
         F.max(measure).alias("_max"),
     ]
 
 
+def _counted_values(rows: DataFrame, *keys: str) -> DataFrame:
+    """How often each yield occurs per group; medians of these shuffle no histograms per animal."""
+    return rows.groupBy(*keys, MEASURE).agg(F.count(F.lit(1)).alias("_times"))
+
+
+def _counted_median() -> Column:
+    return F.percentile(F.col(MEASURE).cast("double"), F.lit(0.5), F.col("_times")).alias("_median")
+
+
+def _one_row(figures: DataFrame, median: DataFrame) -> DataFrame:
+    """Global figures and the global median, a row each, as one row."""
+    both = figures.unionByName(median, allowMissingColumns=True)
+    return both.agg(*[F.max(c).alias(c) for c in both.columns])
+
+
 def _mean4() -> Column:
     return exact_mean("_sum", "_n", 4, 4, "decimal(14,4)")
 
@@ -52,7 +66,8 @@ def _unrounded_mean() -> Column:
 
 def stage_summary(fact: DataFrame, stage_bands: DataFrame) -> DataFrame:
     """Yield statistics per lactation stage, ranked by unrounded mean (descending)."""
-    per_stage = fact.groupBy("lactation_stage_key").agg(*_yield_aggs())
+    medians = _counted_values(fact, "lactation_stage_key").groupBy("lactation_stage_key").agg(_counted_median())
+    per_stage = fact.groupBy("lactation_stage_key").agg(*_yield_aggs()).join(medians, "lactation_stage_key")
     bands = stage_bands
     joined = per_stage.join(bands, "lactation_stage_key", "inner")
     rank = F.rank().over(Window.orderBy(_unrounded_mean().desc()))
@@ -111,8 +126,13 @@ def time_rollup(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
         F.grouping("month").alias("_g_month"),
     )
     level = F.when(F.col("_g_day") == 0, "DAY").when(F.col("_g_month") == 1, "WEEK").otherwise("MONTH")
-    parts = grouped.select(level.alias("aggregation_level"), *keys, "_n", "_sheep", "_sum", "_median")
-    total = rows.agg(*_yield_aggs_light()).select(
+    values = _counted_values(rows, *keys)
+    medians = values.groupingSets(sets, *keys).agg(_counted_median()).withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    parts = grouped.join(medians, same).select(
+        level.alias("aggregation_level"), *keys, "_n", "_sheep", "_sum", "_median"
+    )
+    total = _one_row(rows.agg(*_yield_aggs_light()), values.agg(_counted_median())).select(
         F.lit("TOTAL").alias("aggregation_level"),
         *[F.lit(None).cast(t).alias(k) for k, t in zip(keys, ["smallint", "smallint", "smallint", "date"])],
         "_n",
@@ -146,7 +166,6 @@ def _yield_aggs_light(measure: str = MEASURE) -> list[Column]:
         F.count(F.lit(1)).alias("_n"),
         F.count_distinct("sheep_key").alias("_sheep"),
         F.sum(measure).alias("_sum"),
-        exact_median(measure).alias("_median"),
     ]
 
 
@@ -301,7 +320,7 @@ def quality_findings(distribution: DataFrame) -> DataFrame:
 
 
 def global_kpis(fact: DataFrame) -> DataFrame:
-    agg = fact.agg(*_yield_aggs())
+    agg = _one_row(fact.agg(*_yield_aggs()), _counted_values(fact).agg(_counted_median()))
     return agg.select(
         F.col("_n").cast("bigint").alias("observations"),
         F.col("_sheep").cast("bigint").alias("sheep_count"),

@@ -7,6 +7,7 @@ each breaking one rule, plus a second workbook that lacks its lookup sheet.
 import pytest
 
 from tambo import jobs
+from tambo.plans.checks import ValidationError
 from tambo.plans.layout import EXPECTED_HEADERS, OBSERVATION_CELLS, WEATHER_MEASURES
 
 
@@ -131,3 +132,18 @@ def test_star_from_faulty_export(spark, export):
     assert jobs.orphan_rows(spark, export).first()["orphan_rows"] == 0
     sheep = [(r.sheep_key, r.sheep_id, r.animal_code) for r in jobs.dim_sheep(spark, export).collect()]
     assert sheep == [(1, 101, "O101")]
+
+
+def test_enforced_checks_stop_with_examples(spark, export):
+    with pytest.raises(ValidationError, match="rejected source rows"):
+        jobs.validate_only(spark, export, enforce=True)
+    # Rejected rows never reach the key lookups, so these pass.
+    assert jobs.resolve_keys(spark, export, enforce=True).count() == jobs.band_join(spark, export, enforce=True).count()
+
+
+def test_a_load_keeps_the_rows_it_rejected(spark, export):
+    jobs.load_warehouse(spark, export)
+    kept = jobs.warehouse_for(spark, export).quarantined_rows()
+    expected = jobs.quarantine_report(spark, export)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, expected.collect()))
+    assert kept.count() > 0
