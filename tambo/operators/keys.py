@@ -79,16 +79,20 @@ def global_row_number(
     order: Sequence[str | Column],
     buckets: Sequence[tuple[str, Column]],
     name: str = "row_number",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name`` = position 1..N of each row in ``order`` (ascending, nulls first).
 
     ``buckets`` are (name, expression) pairs that coarsen ``order``: sorting by
     the bucket values must never contradict sorting by ``order``. Ties in
     ``order`` are numbered arbitrarily, so make ``order`` unique for stable keys.
+    If ``df`` costs much to compute, ``counted`` may name the rows it was made
+    from, one for one; buckets are then counted there.
     """
     bucket_names = [b for b, _ in buckets]
     tagged = df.withColumns({b: e for b, e in buckets})
-    offsets = bucket_offsets(tagged, bucket_names).select(*bucket_names, "_bucket_start")
+    source = tagged if counted is None else counted.withColumns({b: e for b, e in buckets})
+    offsets = bucket_offsets(source, bucket_names).select(*bucket_names, "_bucket_start")
     joined = _attach(tagged, offsets, bucket_names)
     within = Window.partitionBy(*bucket_names).orderBy(*[c.asc_nulls_first() for c in _cols(order)])
     return joined.withColumn(name, (F.col("_bucket_start") + F.row_number().over(within)).cast("bigint")).drop(

@@ -112,9 +112,7 @@ class StarBuild:
 
     @cached_property
     def fact(self) -> DataFrame:
-        numbered = star.numbered_rows(self.clean)
-        resolved = star.resolved_keys(numbered, self.dims, self.stage_bands, self.quality_codes)
-        return self.materialize(star.fact_rows(resolved), "fact_milk_control")
+        return self.materialize(star.fact_rows(self.resolved, self.clean), "fact_milk_control")
 
     def star_tables(self) -> dict[str, DataFrame]:
         """All eight star tables as built (catalogs taken from the source)."""

@@ -167,19 +167,19 @@ def resolved_keys(clean: DataFrame, dims: dict[str, DataFrame], stage_bands: Dat
     )
 
 
-def numbered_rows(clean: DataFrame) -> DataFrame:
-    """Clean rows with their dense ``milk_control_key``, given before the key joins so that those run once."""
-    return global_row_number(
-        clean,
+def fact_rows(resolved: DataFrame, clean: DataFrame) -> DataFrame:
+    """The fact in its published layout: lineage, ten keys, days in milk and 29 measures.
+
+    Row numbers are prepared on ``clean``, so the key joins behind ``resolved`` run once.
+    """
+    keyed = global_row_number(
+        resolved,
         ["source_file", "sheet_row"],
         [("_bf", F.col("source_file")), ("_br", _shifted("sheet_row"))],
         "milk_control_key",
+        counted=clean,
     )
-
-
-def fact_rows(resolved: DataFrame) -> DataFrame:
-    """The fact in its published layout from numbered rows: lineage, ten keys, days in milk and 29 measures."""
-    return resolved.select(
+    return keyed.select(
         F.col("milk_control_key").cast("bigint"),
         "source_file",
         F.col("sheet_row").cast("int").alias("source_row_number"),
