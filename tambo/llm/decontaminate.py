@@ -1,6 +1,6 @@
 """Benchmark passages in training documents, found by spaced seeds.
 
-A seed is five words picked by a fixed mask, so a replaced word at an ignored
+A seed is a few words picked by a fixed mask, so a replaced word at an ignored
 position leaves it whole. Seeds of documents and benchmark items are joined;
 around each common seed the item is laid over the document word by word, and the
 overlap counts if enough of its words agree.
@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 from tambo.llm.staging import bound_batches, staged
 from tambo.llm.words import mixed, word_fingerprints
 
-MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 6), (0, 2, 3, 5, 7), (0, 1, 4, 6, 7))
+# Together these hit every passage that counts, wherever its replaced words are, in items of seven words or more.
+MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 6), (0, 2, 3, 5, 7), (0, 1, 4, 6, 7), (0, 1, 2, 5, 6))
+# Items of five or six words with one replaced may have no five words in such a place.
+SHORT_MASKS = ((0, 1, 2, 3), (0, 2, 3, 4), (0, 1, 3, 4), (0, 1, 2, 4))
+LEAST_WORDS, SHORT_WORDS = 5, 6
 AGREEMENT_PERCENT = 80
 PASSAGE_WORDS = 13
 FILTER_BITS = 1 << 26  # 8 MB however many benchmark items there are
@@ -28,10 +32,10 @@ def _words(text: bytes | None) -> np.ndarray:
     return word_fingerprints(text.lower() if text else None)
 
 
-def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Seed fingerprints of all masks and the word each one starts at."""
+def seeds(words: np.ndarray, short: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Seed fingerprints of all masks, those for short items only if asked, and the word each one starts at."""
     found, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for number, mask in enumerate(MASKS, 1):
+    for number, mask in enumerate(MASKS + SHORT_MASKS if short else MASKS, 1):
         count = len(words) - mask[-1]
         if count > 0:
             seed = np.full(count, number, dtype=np.uint64)
@@ -42,10 +46,12 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.concatenate(starts)
 
 
-def agreeing_stretch(doc: np.ndarray, item: np.ndarray, shift: int, percent: int) -> tuple[int, int, int]:
-    """First word, length and agreeing words of the best stretch of an item laid over a document at ``shift``.
+def agreeing_stretch(doc: np.ndarray, item: np.ndarray, shift: int, percent: int, least: int) -> tuple[int, int, int]:
+    """First word, length and agreeing words of a stretch of an item laid over a document at ``shift``.
 
-    Every stretch from the best one's start agrees in at least ``percent`` of its words.
+    At least ``percent`` of its words agree. It is the stretch whose agreeing
+    words most outweigh the replaced ones. If fewer than ``least`` words agree
+    there, it is the stretch with the most agreeing words.
     """
     start = max(0, shift)
     size = min(len(doc), shift + len(item)) - start
@@ -54,6 +60,14 @@ def agreeing_stretch(doc: np.ndarray, item: np.ndarray, shift: int, percent: int
     low = np.minimum.accumulate(score)
     end = int(np.argmax(score - low))
     begin = int(np.flatnonzero(score[: end + 1] == low[end])[0])
+    if same[begin:end].sum() < least:
+        # A stretch agrees enough if the score is no lower at its end than at its start.
+        begins = np.searchsorted(-low, -score)
+        agreeing = np.concatenate([[0], np.cumsum(same)])
+        end = int(np.argmax(agreeing - agreeing[begins]))
+        begin = int(begins[end])
+        while begin < end and not same[begin]:
+            begin += 1
     return start + begin, end - begin, int(same[begin:end].sum())
 
 
@@ -65,7 +79,8 @@ def benchmark_overlaps(
     One row per document and item: ``doc_id``, ``item_id``, ``first_word``,
     ``n_words`` and ``n_agreeing`` of the longest overlap. A stretch counts if
     at least ``percent`` of its words agree and ``least_words`` do, or, for
-    items too short for that, ``percent`` of the item. Letter case of A-Z is
+    items too short for that, ``percent`` of the item. Replaced words near the
+    ends are left out where the rest still counts. Letter case of A-Z is
     ignored.
 
     Null or empty texts, items of under five words and rows without an id match
@@ -80,7 +95,7 @@ def benchmark_overlaps(
     def read_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [_words(text) for text in batch.column("data").to_pylist()]
-            found = [seeds(w) for w in words]
+            found = [seeds(w, LEAST_WORDS <= len(w) <= SHORT_WORDS) for w in words]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("item_id"), pa.array([w.view(np.int64) for w in words], pa.list_(pa.int64())),
                  pa.array([s.view(np.int64) for s, _ in found], pa.list_(pa.int64())),
@@ -102,13 +117,14 @@ def benchmark_overlaps(
     for cell, bits in cells.toLocalIterator():
         bitmap[cell] = bits
     known = docs.sparkSession.sparkContext.broadcast(bitmap.view(np.uint8))
+    short = not items.where(F.size("words").between(LEAST_WORDS, SHORT_WORDS)).isEmpty()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = known.value
         for batch in batches:
             ids, hits, places = [], [], []
             for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "data")), strict=True):
-                found, starts = seeds(_words(text))
+                found, starts = seeds(_words(text), short)
                 spot = found.view(np.int64) % FILTER_BITS
                 hit = np.flatnonzero(bits[spot >> 3] >> (spot & 7).astype(np.uint8) & 1)
                 ids.append(np.full(len(hit), doc_id, dtype=np.int64))
@@ -132,8 +148,9 @@ def benchmark_overlaps(
                 for one in laid:
                     item = np.array(one["words"], dtype=np.int64).view(np.uint64)
                     if -len(item) < one["shift"] < len(doc):
-                        first, size, same = agreeing_stretch(doc, item, one["shift"], percent)
-                        if same >= min(least_words, -(-percent * len(item) // 100)):
+                        least = min(least_words, -(-percent * len(item) // 100))
+                        first, size, same = agreeing_stretch(doc, item, one["shift"], percent, least)
+                        if same >= least:
                             best[one["item_id"]] = max(best.get(one["item_id"], (0,)), (same, -first, size))
                 rows += [(doc_id, item_id, -back, size, same) for item_id, (same, back, size) in best.items()]
             columns = zip(*rows, strict=True) if rows else [[]] * 5

@@ -66,5 +66,24 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark, documents):
     assert benchmark_overlaps(documents([]), benchmark).collect() == []
 
 
+def test_every_passage_that_counts_is_found(spark, documents):
+    rng = random.Random(5)
+    items, docs, expected = [], [], set()
+    for number in range(1500):
+        item = [f"i{number}w{n}" for n in range(rng.choice((*range(5, 16), *range(16, 31), *range(16, 31))))]
+        replaced = set(rng.sample(range(len(item)), rng.randrange(1, 6)))
+        text = [f"other{n}" if n in replaced else word for n, word in enumerate(item)]
+        items.append((number, " ".join(item)))
+        docs.append((number, " ".join(["before"] * 9 + text + ["after"] * 9)))
+        least = min(13, -(-80 * len(item) // 100))
+        stretches = ((end - begin, sum(n not in replaced for n in range(begin, end)))
+                     for begin in range(len(item)) for end in range(begin + 1, len(item) + 1))
+        if any(same >= least and 100 * same >= 80 * size for size, same in stretches):
+            expected.add((number, number))
+    found = benchmark_overlaps(documents(docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected
+    assert all(100 * r.n_agreeing >= 80 * r.n_words for r in found)
+
+
 def test_no_documents(documents):
     assert remove_repeated_passages(documents([])).collect() == []
