@@ -87,3 +87,85 @@ def test_licenses_need_their_sentences_in_order(documents):
     assert find_licenses("He had a licence to drive. Their rights were reserved.") == []
     found = scan_licenses(documents([(1, None), (None, notice), (2, notice), (2, notice), (3, "")]))
     assert [r.doc_id for r in found.collect()] == [None, 2, 2]
+
+
+# Standard licence texts, wrapped as they usually are.
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+    1. Redistributions of source code must retain the above copyright notice,
+       this list of conditions and the following disclaimer.
+
+    2. Redistributions in binary form must reproduce the above copyright notice,
+       this list of conditions and the following disclaimer in the documentation
+       and/or other materials provided with the distribution.
+{names}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+BSD_NAMES = """
+    3. Neither the name of the copyright holder nor the names of its contributors
+       may be used to endorse or promote products derived from this software
+       without specific prior written permission.
+"""
+NOTICES = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.""",
+    "GPL-3.0": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "GPL-2.0": """This program is free software; you can redistribute it and/or
+modify it under the terms of the GNU General Public License
+as published by the Free Software Foundation; either version 2
+of the License, or (at your option) any later version.""",
+    "LGPL-2.1": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+    "AGPL-3.0": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published
+by the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "BSD-2-Clause": BSD.format(names=""),
+    "BSD-3-Clause": BSD.format(names=BSD_NAMES),
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "EPL-2.0": """This program and the accompanying materials are made
+available under the terms of the Eclipse Public License 2.0
+which is available at https://www.eclipse.org/legal/epl-2.0/""",
+    "BSL-1.0": """Distributed under the Boost Software License, Version 1.0.
+(See accompanying file LICENSE_1_0.txt)""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "Zlib": """Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:""",
+    "CC-BY-SA-4.0": """This work is licensed under a Creative Commons
+Attribution-ShareAlike 4.0 International License.""",
+}
+
+
+def test_standard_notices_are_found_however_they_are_wrapped():
+    for name, notice in NOTICES.items():
+        for sign in ("", "    ", "# ", " * ", "// ", ";; ", "-- "):
+            text = "\n".join(f"{sign}{line}" for line in ["Copyright 2020 Some Author", "", *notice.split("\n"), "", "More text."])
+            assert [x[0] for x in find_licenses(text)] == [name], (name, sign)
+
+
+def test_licence_lines_without_a_full_stop_stand_alone():
+    text = "Notes\nAll rights reserved\nLicensed under the MIT License\nNext heading\nTHE SOFTWARE IS PROVIDED AS IS\nReleased under the Apache License 2.0\nEnd"
+    assert [x[0] for x in find_licenses(text)] == ["All-Rights-Reserved", "MIT", "Apache-2.0"]
