@@ -24,16 +24,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates, once."""
-    kept = near_duplicates(docs).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id IS NULL"))
+    """Keep the document with the smallest doc_id of each group of near duplicates, once.
+
+    Rows that share a doc_id but hold unlike texts are different documents.
+    """
+    keys = ["doc_id", "text_key"]
+    kept = near_duplicates(docs, keyed=True).where("kept AND doc_id IS NOT NULL")
+    kept = kept.groupBy("doc_id", "part", F.when(F.col("part").isNull(), F.col("text_key")).alias("wordless"))
+    kept = kept.agg(F.min("text_key").alias("text_key")).select(*keys)
+    named = docs.withColumn("text_key", F.xxhash64("text")).join(kept, keys, "left_semi").dropDuplicates(keys)
+    return named.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark."""
-    leaks = benchmark_overlaps(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Drop documents that hold a passage of a benchmark; each row is judged by its own text."""
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    texts = keyed.select(F.col("row_key").alias("doc_id"), "text")
+    leaks = benchmark_overlaps(texts, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+    leaks = leaks.select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(leaks, "row_key", "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -53,7 +53,9 @@ def signature_buckets(shingles: np.ndarray) -> np.ndarray:
     return bucket.view(np.int64)
 
 
-def _sketches(docs: DataFrame, words: int) -> DataFrame:
+def _sketches(docs: DataFrame, words: int, keyed: bool) -> DataFrame:
+    own = ["doc_id", "text_key"] if keyed else ["doc_id"]
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, buckets = [], [], []
@@ -63,13 +65,14 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
                 keys.append(_set_key(shingles) if len(shingles) else None)
                 buckets.append(signature_buckets(shingles) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
+                [*(batch.column(c) for c in own), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
                  pa.array(buckets, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_key", "buckets"],
+                names=[*own, "n_shingles", "set_key", "buckets"],
             )
 
-    return docs.select("doc_id", F.col("text").cast("binary").alias("data")).mapInArrow(
-        sketch, "doc_id long, n_shingles long, set_key binary, buckets array<long>"
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("data"))
+    return texts.select(*own, "data").mapInArrow(
+        sketch, ", ".join(f"{c} long" for c in own) + ", n_shingles long, set_key binary, buckets array<long>"
     )
 
 
@@ -157,7 +160,9 @@ def _confirmed(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return rows.select(*order, "set_key", "shingles").mapInArrow(compare, "a binary, b binary")
 
 
-def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, keyed: bool = False
+) -> DataFrame:
     """Group documents linked by a shingle-set similarity of at least ``percent`` / 100.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id``
@@ -169,6 +174,10 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     that repeat a doc_id each get a row, judged by its own text. Only ``doc_id`` and ``text`` are read,
     so further columns may have any names.
 
+    ``keyed`` adds what tells rows of one doc_id apart: ``text_key``, the
+    ``xxhash64`` of the text, and ``part``, which only linked texts share (null
+    for texts that link with nothing because they have no words or no doc_id).
+
     Equal sets count once, however many copies there are. Each set is first
     compared with the set it shares most buckets with among the smallest of
     each bucket. What still lies in different components of one bucket is then
@@ -176,7 +185,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     bucket is expanded into pairs.
     """
     bound_batches(docs.sparkSession)
-    sketches = staged(_sketches(docs, words), "sketches")
+    sketches = staged(_sketches(docs, words, keyed), "sketches")
     named = sketches.where("set_key IS NOT NULL AND doc_id IS NOT NULL")
     classes = named.groupBy("set_key").agg(F.min(F.struct("doc_id", "buckets")).alias("first"))
     placed = classes.select("set_key", F.col("first.doc_id").alias("doc_id"), F.explode("first.buckets").alias("bucket"))
@@ -205,10 +214,10 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     grouped = named.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).join(parts, "set_key", "left")
     grouped = grouped.select("set_key", "doc_id", F.coalesce("component", "set_key").alias("part"))
     lowest = grouped.groupBy("part").agg(F.min("doc_id").alias("component_id"))
-    found = staged(grouped.join(lowest, "part").select("set_key", "component_id"), "components")
-    result = sketches.select("doc_id", "n_shingles", "set_key").join(found, "set_key", "left")
+    found = grouped.join(lowest, "part").select("set_key", "component_id", *(["part"] if keyed else []))
+    result = sketches.drop("buckets").join(staged(found, "components"), "set_key", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return result.select(
         "doc_id", "n_shingles", component.alias("component_id"),
-        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"),
+        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"), *(["text_key", "part"] if keyed else []),
     )

@@ -22,3 +22,17 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     packed = corpus_pipeline.run(spark, path)
     assert packed.count() == 7
     assert packed.select("sequence_id").distinct().count() == 1
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark, tmp_path):
+    def text(name):
+        return " ".join(f"{name}{chr(97 + n)}" for n in range(20))
+
+    spark.createDataFrame([(1, text("leak"))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, text("one")), (2, text("one")), (2, text("two")), (2, text("two")), (3, text("three")), (3, text("four")),
+            (4, text("leak")), (4, text("clean")), (5, text("five")), (5, text("five").upper())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.drop_benchmark_leaks):
+        docs = stage(spark, docs, str(tmp_path))
+    found = sorted((r.doc_id, r.text.lower()) for r in docs.collect())
+    assert found == sorted((n, text(name)) for n, name in ((1, "one"), (2, "two"), (3, "three"), (3, "four"), (4, "clean"), (5, "five")))
