@@ -20,6 +20,8 @@ from tambo.llm.staging import staged
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents without any text in a language: null texts and texts without letters."""
     model = train(docs.where(~held_out()))
+    if not model.languages:  # nothing is labelled, so only the letters count
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return identify(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

@@ -36,3 +36,9 @@ def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
     found = sorted((r.doc_id, r.text.lower()) for r in docs.collect())
     assert found == sorted((n, text(name)) for n, name in ((1, "one"), (2, "two"), (3, "three"), (3, "four"), (4, "clean"), (5, "five")))
+
+
+def test_documents_without_labels_are_kept(spark):
+    rows = [(1, "some words", None), (2, None, None), (3, "... 12", None), (4, "λόγος", None), (None, "x", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1, 4, None]
