@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tambo.llm.packing import packed_documents
 from tambo.llm.page_text import extract_text
 from tambo.llm.repeated_passages import remove_repeated_passages
 from tambo.llm.secret_scan import scan_secrets, secret_summary
+from tambo.llm.top_products import largest_products
+from tambo.llm.vector_codes import compress_vectors
 from tambo.llm.warc import archived_pages
 
 
@@ -42,6 +46,21 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     return nearest_vectors(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def highest_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five rows with the largest inner product for every embedding whose vec_id is divisible by 50."""
+    vectors = _table(spark, source_dir, "embeddings")
+    return largest_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def embedding_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All embeddings as four-byte codes, with the error of each and of all that share its label."""
+    coded, codebooks = compress_vectors(_table(spark, source_dir, "embeddings").select("vec_id", "embedding", "label"))
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    joined = coded.join(by_label, F.col("label").eqNullSafe(F.col("_label")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold benchmark passages, with the item and the place of each."""
     return benchmark_overlaps(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
