@@ -21,9 +21,9 @@ from tambo.plans.build import StarBuild
 from tambo.plans.catalog import data_dictionary
 from tambo.plans.layout import STAR_TABLES
 from tambo.plans.marts import MART_VIEWS, mart_frames
-from tambo.plans.warehouse import Warehouse
+from tambo.plans.warehouse import QUARANTINE, Warehouse
 from tambo.plans.warehouse import reconcile_load as reconcile_load_report
-from tambo.session import work_root
+from tambo.session import source_digest, warehouse_dir, work_root
 from tambo.sources.headers import header_mismatches
 from tambo.sources.workbooks import ingest_report
 
@@ -444,8 +444,8 @@ def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
 
     Each export folder has its own namespaces, ``mart_namespace`` and ``star_namespace`` of the result.
     """
-    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return Warehouse(spark, f"{work_root(spark)}/tambo_warehouse/{digest}", f"milk_mart_{digest}", f"milk_star_{digest}")
+    digest = source_digest(source_dir)
+    return Warehouse(spark, warehouse_dir(spark, source_dir), f"milk_mart_{digest}", f"milk_star_{digest}")
 
 
 def _loaded(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -460,36 +460,39 @@ def refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse | None =
     """Build the star from ``source_dir`` and publish it as a new version."""
     b = _build(spark, source_dir)
     wh = warehouse or warehouse_for(spark, source_dir)
-    built = {t: df for t, df in b.star_tables().items()}
+    built = b.star_tables()
     flagged = b.clean.agg(F.count_if("has_missing_group_space").alias("actual"))
-    return wh.refresh(built, b.stage_bands, b.quality_codes, flagged, cleaning.quarantine(b.status))
+    others = {QUARANTINE: cleaning.quarantine(b.status)}
+    written = b.written if wh.root == b.warehouse_dir else {}
+    return wh.refresh(built, b.stage_bands, b.quality_codes, flagged, others, written)
+
+
+def _star_rows(wh: Warehouse, version: int) -> DataFrame:
+    return wh.publications().where((F.col("version") == version) & F.col("table_name").isin(*STAR_TABLES))
 
 
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh: clean, build, write, audit and publish the star; row counts per table."""
     wh = warehouse_for(spark, source_dir)
     version = refresh(spark, source_dir, wh)
-    return wh.publications().where(F.col("version") == version).select("table_name", "row_count")
+    return _star_rows(wh, version).select("table_name", "row_count")
 
 
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """A refresh that replaces the six rebuilt tables together; each table with its version."""
     wh = warehouse_for(spark, source_dir)
     version = refresh(spark, source_dir, wh)
-    return wh.publications().where(F.col("version") == version).select("table_name", "row_count", "version")
+    return _star_rows(wh, version).select("table_name", "row_count", "version")
 
 
 def preflight(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether a fact is published yet and both catalogs hold their seeded rows; publishes nothing."""
+    """Whether a fact is published yet and both catalogs hold their seeded rows; writes nothing."""
     source = _build(spark, source_dir).source
-    wh = warehouse_for(spark, source_dir)
-    wh.create_star_if_absent(source.stage_bands, source.quality_codes)
-    return wh.preflight()
+    return warehouse_for(spark, source_dir).preflight(source.stage_bands, source.quality_codes)
 
 
 def _published(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    wh = _loaded(spark, source_dir)
-    return {t: spark.read.parquet(p) for t, p in wh.published_locations().items()}
+    return _loaded(spark, source_dir).star()
 
 
 def reconcile_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -522,14 +525,14 @@ def grain_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def star_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Data dictionary of the published star: every column with its type and counts of values."""
     wh = _loaded(spark, source_dir)
-    wh.register_star()
+    wh.register()
     return data_dictionary(spark, wh.star_namespace, STAR_TABLES)
 
 
 def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register the eleven views over the published star; row and column count per view."""
     wh = _loaded(spark, source_dir)
-    wh.register_marts()
+    wh.register()
     parts = []
     for view in MART_VIEWS:
         df = spark.table(f"`{wh.mart_namespace}`.`{view}`")

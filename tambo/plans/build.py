@@ -3,7 +3,8 @@
 Every analysis, check and view needs the same clean table and fact. A build
 parses the raw cells once and writes the per-row rule verdicts (the typed
 clean table), the cleaned lookup, the dimensions and the fact as Parquet
-tables under the session's shared checkpoint folder, then reads them back.
+tables, then reads them back. They lie where the warehouse of the same export
+keeps its tables, so a refresh publishes them as they are.
 Writing cuts the lineage: later jobs plan against a plain Parquet scan (with
 column pruning and filter pushdown) instead of the whole cleaning plan, and
 a lost executor costs a re-read rather than a re-parse of the raw cells.
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tambo.plans import cleaning, star
-from tambo.session import checkpoint_dir
+from tambo.session import warehouse_dir
 from tambo.sources.tables import MilkSource, input_fingerprint
 from tambo.sources.workbooks import file_status
 
@@ -34,12 +35,15 @@ class StarBuild:
         self.spark = spark
         self.path = path
         self.source = MilkSource(spark, path)
-        self.work_dir = f"{checkpoint_dir(spark).rstrip('/')}/tambo_builds/{uuid.uuid4().hex}"
+        self.warehouse_dir = warehouse_dir(spark, path)
+        self.part = f"p{uuid.uuid4().hex}"
+        self.written: dict[str, str] = {}
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once as a Parquet table of this build and return the table."""
-        path = f"{self.work_dir}/{name}"
+        path = f"{self.warehouse_dir}/tables/{name}/part={self.part}"
         df.write.mode("errorifexists").parquet(path)
+        self.written[name] = self.part
         return self.spark.read.schema(df.schema).parquet(path)
 
     @classmethod

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TABLE_NOTES = {
     "dim_sheep": "Animals seen in the controls",
@@ -94,15 +95,28 @@ def column_note(column: str) -> str:
     return COLUMN_NOTES.get(column, "")
 
 
-def register_star_views(spark: SparkSession, namespace: str, locations: Mapping[str, str]) -> None:
-    """Name every star table ``namespace.<table>``, with comments on tables and columns."""
+def register_star_views(spark: SparkSession, namespace: str, tables_path: str, parts: Mapping[str, list[str]],
+                        schemas: Mapping[str, StructType]) -> None:
+    """Show the given parts of every star table as ``namespace.<table>``, with comments on tables and columns.
+
+    All table views read their parts from the view ``current_parts``, which is replaced last and by itself. It
+    comes first in each view's text: a query looks it up before it lists any files, so no named part is missed.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    for table, path in locations.items():
-        columns = ", ".join(f"`{c}` COMMENT '{column_note(c)}'" for c in spark.read.parquet(path).columns)
-        spark.sql(
-            f"CREATE OR REPLACE VIEW `{namespace}`.`{table}` ({columns}) COMMENT '{TABLE_NOTES[table]}' "
-            f"AS SELECT * FROM parquet.`{path}`"
-        )
+    lists = ", ".join(f"array({', '.join(repr(p) for p in names)}) AS {table}" for table, names in parts.items())
+    pointer = f"CREATE OR REPLACE VIEW `{namespace}`.current_parts AS SELECT {lists}"
+    if not spark.catalog.tableExists(f"`{namespace}`.current_parts"):
+        spark.sql(pointer)
+    for table in parts:
+        if not spark.catalog.tableExists(f"`{namespace}`.`{table}`"):
+            names = schemas[table].names
+            columns = ", ".join(f"`{c}` COMMENT '{column_note(c)}'" for c in names)
+            spark.sql(
+                f"CREATE VIEW `{namespace}`.`{table}` ({columns}) COMMENT '{TABLE_NOTES[table]}' AS "
+                f"WITH star AS (SELECT * FROM `{namespace}`.current_parts) SELECT {', '.join(names)} "
+                f"FROM parquet.`{tables_path}/{table}` WHERE array_contains((SELECT {table} FROM star), part)"
+            )
+    spark.sql(pointer)
 
 
 def data_dictionary(spark: SparkSession, namespace: str, tables: tuple[str, ...]) -> DataFrame:

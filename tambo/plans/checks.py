@@ -266,7 +266,7 @@ def _non_blank(c: str) -> Column:
     return F.col(c).isNotNull() & (F.trim(F.col(c)) != F.lit(""))
 
 
-def _table_rules(table: str, columns: list[str]) -> dict[str, Column]:
+def table_rules(table: str, columns: list[str]) -> dict[str, Column]:
     """Named predicates that every row of ``table`` must satisfy."""
     rules: dict[str, Column] = {}
     for c in columns:
@@ -327,7 +327,7 @@ def table_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for table in STAR_TABLES:
         df = tables[table]
-        rules = _table_rules(table, df.columns)
+        rules = table_rules(table, df.columns)
         counts = {name: ~F.coalesce(pred, F.lit(False)) for name, pred in rules.items()}
         parts.append(_unpivot_counts(df, counts, "rule", "violations").select(
             F.lit(table).alias("table_name"), "rule", "violations"

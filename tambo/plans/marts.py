@@ -5,8 +5,7 @@ date or lambing date, weather and lunar on the control day or the day
 before), add display labels and, for the fact, milking shares and
 day-over-day weather changes. Each view is one SQL definition over
 placeholders for the star tables, used both to register persistent views in
-the mart namespace (bound to the published Parquet folders) and to return
-DataFrames. Catalyst inlines the views, so dashboard queries still prune
+the mart namespace (over the star's own views) and to return DataFrames. Catalyst inlines the views, so dashboard queries still prune
 columns and push filters down to the Parquet scans.
 """
 
@@ -17,6 +16,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tambo.plans.layout import STAR_TABLES
+
 
 def _date_role(p: str) -> str:
     return f"""
@@ -97,15 +98,13 @@ def mart_frames(spark: SparkSession, tables: Mapping[str, DataFrame], prefix: st
     return frames
 
 
-def register_mart_views(spark: SparkSession, namespace: str, locations: Mapping[str, str]) -> list[str]:
-    """Create or replace persistent views ``namespace.mart_*`` over Parquet folders of the star."""
+def register_mart_views(spark: SparkSession, namespace: str, star_namespace: str) -> None:
+    """Name the views ``namespace.mart_*`` once; they follow the star tables in ``star_namespace``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    sources = {t: f"parquet.`{path}`" for t, path in locations.items()}
-    created = []
+    sources = {t: f"`{star_namespace}`.`{t}`" for t in STAR_TABLES}
     for view, sql in MART_SQL.items():
-        spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{view}` AS {sql.format(**sources)}")
-        created.append(f"{namespace}.{view}")
-    return created
+        if not spark.catalog.tableExists(f"`{namespace}`.`{view}`"):
+            spark.sql(f"CREATE VIEW `{namespace}`.`{view}` AS {sql.format(**sources)}")
 
 
 # The two catalog views in SQL (DuckDB dialect) over the catalog tables of an export.

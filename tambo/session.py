@@ -8,6 +8,8 @@ the SQL warehouse directory, which is shared storage in a cluster setup.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -31,3 +33,13 @@ def work_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def source_digest(source_dir: str) -> str:
+    """A short name for an export folder."""
+    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def warehouse_dir(spark: SparkSession, source_dir: str) -> str:
+    """Shared folder of the star built from one export folder."""
+    return f"{work_root(spark)}/tambo_warehouse/{source_digest(source_dir)}"

@@ -1,3 +1,4 @@
+import os
 import shutil
 
 from pyspark.sql import functions as F
@@ -8,7 +9,9 @@ from tambo.plans.analyses import animal_trend
 
 def test_a_workbook_that_arrives_later_is_built(spark, sample_dir, scratch_dir):
     export = f"{scratch_dir}/export"
-    shutil.copytree(sample_dir, export, ignore=shutil.ignore_patterns("milk_controls*"))
+    os.mkdir(export)
+    for name in ("animal_codes", "sheet_headers", "workbooks", "stage_bands", "quality_codes"):
+        shutil.copyfile(f"{sample_dir}/{name}.parquet", f"{export}/{name}.parquet")
     rows = spark.read.parquet(f"{sample_dir}/milk_controls.parquet")
     files = sorted(r.source_file for r in jobs.clean_controls(spark, sample_dir).select("source_file").distinct().collect())
     rows.where(F.col("source_file") == files[0]).write.parquet(f"{export}/milk_controls.parquet")

@@ -22,7 +22,7 @@ def build(spark, sample_dir):
 @pytest.fixture(scope="module")
 def star_duckdb(build):
     con = duckdb.connect()
-    fact = f"{build.work_dir}/fact_milk_control"
+    fact = f"{build.warehouse_dir}/tables/fact_milk_control/part={build.part}"
     con.execute(f"CREATE VIEW fact_milk_control AS SELECT * FROM read_parquet('{fact}/*.parquet')")
     con.execute(f"CREATE VIEW dim_lactation_stage AS SELECT * FROM read_parquet('{build.path}/stage_bands.parquet')")
     con.execute(f"CREATE VIEW dim_data_quality AS SELECT * FROM read_parquet('{build.path}/quality_codes.parquet')")
@@ -129,7 +129,7 @@ def test_time_rollup_levels_sum_to_total(spark, sample_dir):
 def test_refresh_is_repeatable_and_failed_audit_keeps_previous(spark, sample_dir, build, scratch_dir):
     from tambo.plans.warehouse import Warehouse
 
-    wh = Warehouse(spark, f"{scratch_dir}/wh", mart_namespace="test_mart")
+    wh = Warehouse(spark, f"{scratch_dir}/wh", mart_namespace="test_mart", star_namespace="test_star")
     v1 = jobs.refresh(spark, sample_dir, wh)
     v2 = jobs.refresh(spark, sample_dir, wh)
     assert v2 == v1 + 1
