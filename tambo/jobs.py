@@ -9,7 +9,7 @@ one session share one memoised build of the clean table and the star.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +19,12 @@ from tambo.functions.stage import stage_key
 from tambo.plans import analyses, cells, checks, cleaning, star, yields
 from tambo.plans.build import StarBuild
 from tambo.plans.catalog import data_dictionary
-from tambo.plans.layout import STAR_TABLES
+from tambo.plans.incremental import LOADED, load_workbooks, observations, pending_workbooks, withdraw
+from tambo.plans.layout import OBSERVATION_CELLS, STAR_TABLES, cell_name
 from tambo.plans.marts import MART_VIEWS, mart_frames
-from tambo.plans.warehouse import QUARANTINE, Warehouse
+from tambo.plans.warehouse import Warehouse
 from tambo.plans.warehouse import reconcile_load as reconcile_load_report
-from tambo.session import source_digest, warehouse_dir, work_root
+from tambo.session import source_digest, warehouse_dir
 from tambo.sources.headers import header_mismatches
 from tambo.sources.workbooks import ingest_report
 
@@ -171,11 +172,11 @@ def header_contract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def positional_rename(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Observation rows of files whose headers pass, with cells under canonical names."""
+    """Observation rows of files whose headers pass, with all 57 cells under canonical names, texts as given."""
     b = _build(spark, source_dir)
     ok = b.files.where("header_ok").select("source_file")
     rows = b.source.milk_controls.join(ok, "source_file", "left_semi")
-    return rows.select("source_file", "sheet_row", "sheep_id", "control_date", "total_milk_liters")
+    return rows.select("source_file", "sheet_row", *[F.col(c).alias(cell_name(c)) for c in OBSERVATION_CELLS])
 
 
 def source_row_number(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -462,7 +463,8 @@ def refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse | None =
     wh = warehouse or warehouse_for(spark, source_dir)
     built = b.star_tables()
     flagged = b.clean.agg(F.count_if("has_missing_group_space").alias("actual"))
-    others = {QUARANTINE: cleaning.quarantine(b.status)}
+    loaded = b.source.workbooks.select("source_file", "exported_at")
+    others = {"status": b.status, "lookup": b.lookup, LOADED: loaded}
     written = b.written if wh.root == b.warehouse_dir else {}
     return wh.refresh(built, b.stage_bands, b.quality_codes, flagged, others, written)
 
@@ -547,7 +549,7 @@ def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _mart(spark: SparkSession, source_dir: str, view: str) -> DataFrame:
     b = _build(spark, source_dir)
-    prefix = "_star_" + hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:8] + "_"
+    prefix = f"_star_{source_digest(source_dir)}_"
     return mart_frames(spark, b.star_tables(), prefix)[view]
 
 
@@ -625,11 +627,28 @@ def lactation_curve_fit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_load(spark: SparkSession, source_dir: str, batch_size: int = 8) -> DataFrame:
-    """Load newly exported workbooks in batches into a resumable state; the current observations."""
-    from tambo.plans.incremental import OUTPUT_COLUMNS, STATE_FORMAT, IncrementalStar
-
-    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    state = f"{work_root(spark)}/tambo_incremental/v{STATE_FORMAT}/{digest}"
-    inc = IncrementalStar(spark, _build(spark, source_dir).source, state)
-    inc.run(batch_size=batch_size)
-    return inc.fact().select(*OUTPUT_COLUMNS)
+    """Add workbooks exported since the last load to the published star, in batches; its observations.
+
+    Without a published star it begins with an empty one. A load that was stopped goes on where it was.
+    """
+    source = _build(spark, source_dir).source
+    wh = warehouse_for(spark, source_dir)
+    wh.create_star(source.stage_bands, source.quality_codes)
+    while files := pending_workbooks(wh, source, batch_size):
+        load_workbooks(wh, source, files)
+    return observations(wh).drop("milk_control_key")
+
+
+def withdraw_workbook(spark: SparkSession, source_dir: str, source_file: str | None = None) -> DataFrame:
+    """The star without one workbook, by default the last exported; its observations.
+
+    The published star stays as it is: the workbook is withdrawn from a branch of it, which has names of
+    its own and shares all parts that don't change.
+    """
+    source = _build(spark, source_dir).source
+    refresh(spark, source_dir)
+    wh = warehouse_for(spark, source_dir).branch(f"withdrawn_{uuid.uuid4().hex}")
+    last = source.workbooks.orderBy(F.desc("exported_at"), F.desc("source_file")).first()
+    if source_file or last:
+        withdraw(wh, source, source_file or last.source_file)
+    return observations(wh)

@@ -19,6 +19,7 @@ from tambo.plans.cleaning import (
     balance_difference,
     content_hash,
     date_rule_columns,
+    is_missing,
     range_violation,
 )
 from tambo.plans.layout import (
@@ -53,7 +54,7 @@ def _unpivot_counts(df: DataFrame, counts: Mapping[str, Column], name: str, valu
 
 def required_values(accepted: DataFrame) -> DataFrame:
     """Per required column: rows of usable files whose parsed value is missing or invalid."""
-    return _unpivot_counts(accepted, {c: F.col(c).isNull() for c in REQUIRED_CELLS}, "column_name", "missing")
+    return _unpivot_counts(accepted, {c: is_missing(c) for c in REQUIRED_CELLS}, "column_name", "missing")
 
 
 def range_checks(accepted: DataFrame) -> DataFrame:

@@ -71,6 +71,7 @@ def typed_cells(raw: DataFrame) -> DataFrame:
 
     Keeps source_file, sheet_row, a 64-bit hash of all raw cells (for finding
     duplicate observations) and the raw sheep_id text; time cells are dropped.
+    Blank lunar phases become null and are flagged, as they aren't missing.
     Each cell is parsed once: a first projection computes the values, a second
     compares them with the raw text to find invalid cells.
     """
@@ -86,7 +87,7 @@ def typed_cells(raw: DataFrame) -> DataFrame:
         values.append(date_value(name).alias(name))
     for name in TEXT_CELLS:
         values.append(F.nullif(normalize_label(name), F.lit("")).alias(name))
-    parsed_raw = [F.col(c).alias(f"_raw_{c}") for c in MEASURE_CELLS + INTEGER_CELLS + DATE_CELLS]
+    parsed_raw = [F.col(c).alias(f"_raw_{c}") for c in MEASURE_CELLS + INTEGER_CELLS + DATE_CELLS + TEXT_CELLS]
     first = raw.select("source_file", "sheet_row", "content_hash", *parsed_raw, *values)
     bad = []
     for c in MEASURE_CELLS + INTEGER_CELLS + DATE_CELLS:
@@ -101,10 +102,16 @@ def typed_cells(raw: DataFrame) -> DataFrame:
         F.col("_raw_sheep_id").alias("sheep_id_text"),
         *[F.col(c) for c in MEASURE_CELLS + INTEGER_CELLS + DATE_CELLS + TEXT_CELLS],
         (F.col("_raw_group_space").isNull() | is_blank("_raw_group_space")).alias("has_missing_group_space"),
+        *[(F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull()).alias(f"blank_{c}") for c in TEXT_CELLS],
         _any(bad).alias("_invalid_cells"),
     )
 
 
+def is_missing(name: str) -> Column:
+    """Whether a required cell has no value; a blank label is a value, if a forbidden one."""
+    return F.col(name).isNull() & ~F.col(f"blank_{name}") if name in TEXT_CELLS else F.col(name).isNull()
+
+
 def date_rule_columns() -> dict[str, Column]:
     """The five date-consistency rules over typed columns; true means broken."""
     control = F.col("control_date")
@@ -136,7 +143,7 @@ def range_violation(name: str, low: float, high: float | None) -> Column:
 
 def row_rule_columns() -> dict[str, Column]:
     """Rules decided by one row's typed values alone; true means broken."""
-    required = _any([F.col(c).isNull() for c in REQUIRED_CELLS])
+    required = _any([is_missing(c) for c in REQUIRED_CELLS])
     balance = F.coalesce(F.abs(balance_difference()) > F.lit(BALANCE_TOLERANCE).cast("decimal(10,4)"), F.lit(False))
     dates = _any(list(date_rule_columns().values()))
     ranges = _any([range_violation(c, lo, hi) for c, lo, hi in RANGE_RULES])
@@ -153,6 +160,7 @@ def row_rule_columns() -> dict[str, Column]:
         *[F.col(c) > SMALLINT_LIMIT for c in ("group_space", "pen_id", *CATEGORY_CELLS)],
         *lunar,
         *[~F.year(c).between(*CALENDAR_YEARS) for c in ("control_date", "lambing_date")],
+        *[F.col(f"blank_{c}") for c in TEXT_CELLS],
     ]
     constraints = _any([F.coalesce(x, F.lit(False)) for x in limits])
     return {
@@ -165,6 +173,26 @@ def row_rule_columns() -> dict[str, Column]:
     }
 
 
+def lookup_rule_columns() -> dict[str, Column]:
+    """Rules that depend on the animal's looked-up ``animal_code`` and ``_code_count``; true means broken."""
+    has_tag = F.col("sheep_id").isNotNull()
+    return {
+        "lookup_missing": has_tag & F.col("_code_count").isNull(),
+        "lookup_conflict": has_tag & F.coalesce(F.col("_code_count") > 1, F.lit(False)),
+        "constraints": row_rule_columns()["constraints"]
+        | F.coalesce(F.length("animal_code") > LONGEST_CODE, F.lit(False)),
+    }
+
+
+def judged_again(status: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Rows with verdicts, their animals looked up anew."""
+    codes = lookup.select(F.col("sheep_id").alias("_tag"), F.col("animal_code").alias("_code"),
+                          F.col("code_count").alias("_code_count"))
+    joined = status.join(codes, F.col("sheep_id") == F.col("_tag"), "left").withColumn("animal_code", F.col("_code"))
+    rules = {f"broken_{name}": rule for name, rule in lookup_rule_columns().items()}
+    return joined.withColumns(rules).select(*status.columns)
+
+
 CONTENT_NULL = "\u0000null"  # stands for a missing cell when hashing row contents
 
 
@@ -267,11 +295,7 @@ def observation_status(typed: DataFrame, files: DataFrame, lookup: DataFrame) ->
     with_lookup = with_files.join(
         lookup.select("sheep_id", F.col("animal_code"), F.col("code_count").alias("_code_count")), "sheep_id", "left"
     )
-    rules = row_rule_columns()
-    rules["constraints"] |= F.coalesce(F.length("animal_code") > LONGEST_CODE, F.lit(False))
-    has_tag = F.col("sheep_id").isNotNull()
-    rules["lookup_missing"] = has_tag & F.col("_code_count").isNull()
-    rules["lookup_conflict"] = has_tag & F.coalesce(F.col("_code_count") > 1, F.lit(False))
+    rules = row_rule_columns() | lookup_rule_columns()
     rules["file_sheets"] = ~F.coalesce(F.col("has_sheets"), F.lit(False))
     rules["header_mismatch"] = ~F.coalesce(F.col("header_ok"), F.lit(False))
     flagged = with_lookup.withColumns({f"broken_{r}": rules[r] for r in ROW_RULES})

@@ -1,262 +1,217 @@
-"""Incremental loading of newly exported workbooks into the star.
-
-Workbooks are taken in batches in export order (ties by file name). State
-lives under one folder on shared storage:
-
-``rows/batch=<b>``    typed rows with rule verdicts written by batch ``b``; a
-                      later batch may write a newer version of the same
-                      (source_file, sheet_row), and the newest version wins
-``keys/batch=<b>``    observation keys first assigned in batch ``b``
-``sheep/batch=<b>``   animal-dimension members first seen in batch ``b``
-``loaded``            append-only log of (batch, source_file, exported_at): a
-                      batch counts as done only once its files are in this log
-
-Per batch, only the rows of the new workbooks are parsed. The lookup verdict
-of a row depends on every lookup sheet loaded so far, so rows loaded earlier
-whose animal tag appears in the new lookup sheets are judged again from
-their stored typed values. A workbook loaded again replaces all its earlier
-rows. Keys, once assigned, never change; new observations and new animals
-get keys after the current maximum, in (file, row) and tag order.
-
-Every write of a batch goes to that batch's own folders with overwrite, and
-the log append comes last, so stopping at any point and running again
-redoes at most the unfinished batch, with nothing lost or counted twice.
+"""Loading and withdrawing workbooks in the published star, without building it anew.
+
+Beside the star, a version holds what the next load needs: every observation row with its verdicts
+(``status``), the looked-up animal codes (``lookup``) and the loaded exports (``loaded_workbooks``).
+Observation rows and fact rows lie in parts that hold the same workbooks and have the same name.
+
+A change of workbooks touches few parts: those that held earlier exports of them, and those with
+animals whose code came, went or changed, as these rows have to be judged again. Touched parts are
+written anew; all others stay. Rows and dimension members keep their keys, and new ones get keys that
+were never used. When rows leave the fact, dimension members that no row needs leave with them. All of
+it is published by one append, so a load stopped at any point leaves the last version, and running it
+again loses and doubles nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
 
-from tambo.functions.parsing import integer_value
-from tambo.operators.keys import SHIFT, global_row_number
-from tambo.plans import cleaning
-from tambo.plans.star import quality_key_of, stage_of
+from tambo.plans import checks, cleaning, star
+from tambo.plans.layout import FACT_COLUMNS, FACT_ROLES, REBUILT_TABLES, STAR_TABLES
+from tambo.plans.rules import FACT
+from tambo.plans.warehouse import LAST_KEYS, LAST_KEYS_SCHEMA, AuditFailed, Warehouse
 from tambo.sources.tables import MilkSource
-from tambo.sources.workbooks import file_status, has_required_sheets
-
-STATE_FORMAT = 2  # bump when the layout of the state tables changes, so old state is never resumed
-
-OUTPUT_COLUMNS = (
-    "source_file",
-    "sheet_row",
-    "sheep_id",
-    "control_date",
-    "lactation_stage_key",
-    "data_quality_key",
-    "total_milk_liters",
-)
-
-
-class IncrementalStar:
-    def __init__(self, spark: SparkSession, source: MilkSource, state_dir: str):
-        self.spark = spark
-        self.source = source
-        self.state = state_dir.rstrip("/")
-        self._files = None
-
-    # State --------------------------------------------------------------------------------
-
-    def _read(self, name: str, schema: str | None = None) -> DataFrame | None:
-        try:
-            reader = self.spark.read
-            if schema:
-                reader = reader.schema(schema)
-            df = reader.parquet(f"{self.state}/{name}")
-        except AnalysisException:
-            return None
-        return df
-
-    def loaded(self) -> DataFrame | None:
-        return self._read("loaded", "batch bigint, source_file string, exported_at timestamp")
-
-    def last_batch(self) -> int:
-        log = self.loaded()
-        if log is None:
-            return 0
-        return log.agg(F.max("batch")).collect()[0][0] or 0
-
-    def _committed(self, name: str) -> DataFrame | None:
-        df = self._read(name)
-        if df is None:
-            return None
-        return df.where(F.col("batch") <= self.last_batch())
-
-    def pending_files(self, limit: int) -> list[str]:
-        """The next ``limit`` workbook exports not loaded yet, in export order (a bounded top-k).
-
-        An export is a (source_file, exported_at) pair, so a workbook exported
-        again under the same name is pending again and replaces its rows.
-        """
-        listed = self.source.workbooks.select("source_file", "exported_at")
-        log = self.loaded()
-        if log is not None:
-            listed = listed.join(log.select("source_file", "exported_at"), ["source_file", "exported_at"], "left_anti")
-        return [r.source_file for r in listed.orderBy("exported_at", "source_file").limit(limit).collect()]
-
-    def file_status(self) -> DataFrame:
-        if self._files is None:
-            self._files = file_status(self.source.workbooks, self.source.sheet_headers)
-        return self._files
-
-    # Current state -------------------------------------------------------------------------
-
-    def current_rows(self) -> DataFrame | None:
-        """Newest committed version of every row (rule verdicts included)."""
-        rows = self._committed("rows")
-        if rows is None:
-            return None
-        newest = Window.partitionBy("source_file", "sheet_row")
-        return rows.withColumn("_newest", F.max("batch").over(newest)).where(
-            F.col("batch") == F.col("_newest")
-        ).drop("_newest")
-
-    def fact(self) -> DataFrame:
-        """Current clean observations with their stage and quality keys."""
-        rows = self.current_rows()
-        if rows is None:
-            return self.spark.createDataFrame([], ", ".join(
-                ["source_file string", "sheet_row int", "sheep_id bigint", "control_date date",
-                 "lactation_stage_key smallint", "data_quality_key smallint", "total_milk_liters decimal(10,4)"]))
-        clean = rows.where(~F.col("_deleted") & ~cleaning.any_rule_broken())
-        keys = self._committed("keys").select("source_file", "sheet_row", "milk_control_key")
-        out = clean.join(keys, ["source_file", "sheet_row"], "left")
-        return out.select(
-            "source_file",
-            "sheet_row",
-            "sheep_id",
-            "control_date",
-            stage_of(self.source.stage_bands, F.col("days_in_milk")).alias("lactation_stage_key"),
-            quality_key_of(self.source.quality_codes, F.col("has_missing_group_space")).alias("data_quality_key"),
-            "total_milk_liters",
-            "milk_control_key",
-        )
-
-    # One batch -------------------------------------------------------------------------------
-
-    def _lookup(self, files: list[str]) -> DataFrame:
-        codes = self.source.animal_codes
-        loaded = self.loaded()
-        done = loaded.select("source_file") if loaded is not None else None
-        new = self.spark.createDataFrame([(f,) for f in files], "source_file string")
-        scope = new if done is None else done.unionByName(new)
-        return cleaning.clean_lookup(codes.join(scope, "source_file", "left_semi"), self.source.workbooks)
-
-    def run_batch(self, batch: int, files: list[str]) -> None:
-        """Write, audit and commit one batch."""
-        self.write_batch(batch, files)
-        self.commit_batch(batch, files)
-
-    def write_batch(self, batch: int, files: list[str]) -> None:
-        """Write a batch's rows and keys and audit them; not visible until committed."""
-        files_df = self.spark.createDataFrame([(f,) for f in files], "source_file string")
-        lookup = self._lookup(files)
-        raw = self.source.milk_controls.join(files_df, "source_file", "left_semi")
+from tambo.sources.workbooks import file_status
+
+LOADED = "loaded_workbooks"
+MEMBERS = {  # what tells members of a dimension apart, and their key
+    "dim_sheep": ("sheep_id", "sheep_key"),
+    "dim_management": ("management_natural_key", "management_key"),
+    "dim_weather_condition": ("weather_natural_key", "weather_condition_key"),
+    "dim_lunar": ("lunar_natural_key", "lunar_key"),
+}
+
+
+def pending_workbooks(warehouse: Warehouse, source: MilkSource, limit: int) -> list[str]:
+    """The next ``limit`` exports that the star lacks, in export order; a workbook exported again is one of them."""
+    exports = source.workbooks.select("source_file", "exported_at")
+    if LOADED in warehouse.contents():
+        exports = exports.join(warehouse.table(LOADED), ["source_file", "exported_at"], "left_anti")
+    return [r.source_file for r in exports.orderBy("exported_at", "source_file").limit(limit).collect()]
+
+
+def load_workbooks(warehouse: Warehouse, source: MilkSource, files: list[str]) -> int:
+    """Add or replace the observations of ``files``, audit the change and publish it; returns the version."""
+    return Change(warehouse, source, files, files).publish()
+
+
+def withdraw(warehouse: Warehouse, source: MilkSource, source_file: str) -> int:
+    """Take a workbook's observations and lookup rows out of the star; returns the version."""
+    return Change(warehouse, source, [source_file], []).publish()
+
+
+def observations(warehouse: Warehouse) -> DataFrame:
+    """The observations of the published fact with their animal and date."""
+    t = warehouse.star()
+    dates = t["dim_date"].select(F.col("date_key").alias("control_date_key"), F.col("full_date").alias("control_date"))
+    rows = t[FACT].join(t["dim_sheep"], "sheep_key").join(dates, "control_date_key")
+    return rows.select("source_file", F.col("source_row_number").alias("sheet_row"), "milk_control_key", "sheep_id",
+                       "control_date", "lactation_stage_key", "data_quality_key", "total_milk_liters")
+
+
+class Change:
+    """One change of the star: the rows of ``gone`` workbooks leave, those of ``new`` ones come."""
+
+    def __init__(self, warehouse: Warehouse, source: MilkSource, gone: list[str], new: list[str]):
+        self.warehouse, self.source, self.spark = warehouse, source, warehouse.spark
+        self.contents = warehouse.contents()
+        self.gone, self.new = (self.spark.createDataFrame([(f,) for f in files], "source_file string")
+                               for files in (gone, new))
+        self.name = uuid.uuid4().hex
+        self.parts: dict[str, str] = {}
+        self.schemas: dict[str, StructType] = {}
+
+    def stored(self, table: str, rows: DataFrame) -> DataFrame:
+        """``rows`` written as the table's next and only part."""
+        self.parts[table] = self.warehouse.write_part(table, rows)
+        return self.warehouse.read_parts(table, [self.parts[table]])
+
+    def with_parts(self, table: str, parts: list[str]) -> DataFrame:
+        """Rows of some parts of a table, with the part's name."""
+        reader = self.spark.read
+        if table in self.schemas:
+            reader = reader.schema(self.schemas[table])
+        return reader.parquet(f"{self.warehouse.root}/tables/{table}").where(F.col("part").isin(parts))
+
+    def write_by_part(self, table: str, rows: DataFrame) -> dict[str, int]:
+        """Write rows under the part that each names; returns the parts with their row counts."""
+        path = f"{self.warehouse.root}/tables/{table}"
+        rows.write.mode("append").partitionBy("part").parquet(path)
+        self.schemas[table] = rows.schema
+        written = self.spark.read.schema(rows.schema).parquet(path).where(F.col("part").endswith(self.name))
+        return {r.part: r.n for r in written.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    def publish(self) -> int:
+        changes = {}
+        loaded = self.source.workbooks.select("source_file", "exported_at").join(self.new, "source_file", "left_semi")
+        if LOADED in self.contents:
+            loaded = self.warehouse.table(LOADED).join(self.gone, "source_file", "left_anti").unionByName(loaded)
+        loaded = self.stored(LOADED, loaded)
+        codes = self.source.animal_codes.join(loaded, "source_file", "left_semi")
+        lookup = self.stored("lookup", cleaning.clean_lookup(codes, self.source.workbooks))
+
+        touched = self.touched_parts(lookup)
+        status = self.write_by_part("status", self.judged_rows(lookup, touched))
+        facts = self.write_star(list(status), touched)
+        for table, new, old in (("status", status, touched), (FACT, facts, touched)):
+            parts, count = self.contents.get(table, ([], 0))
+            left = [p for p in parts if p not in old]
+            replaced = self.with_parts(table, [p for p in parts if p in old]).count() if len(left) < len(parts) else 0
+            changes[table] = left + list(new), count - replaced + sum(new.values())
+        for table in (LOADED, "lookup", LAST_KEYS, *MEMBERS, "dim_date"):
+            changes[table] = [self.parts[table]], self.warehouse.read_parts(table, [self.parts[table]]).count()
+        return self.warehouse.publish(changes)
+
+    def touched_parts(self, lookup: DataFrame) -> list[str]:
+        """Parts with rows of the changed workbooks or of animals whose code isn't what it was."""
+        if not self.contents.get("status", ([], 0))[0]:
+            return []
+        rows = self.with_parts("status", self.contents["status"][0]).select("part", "source_file", "sheep_id")
+        verdict = F.struct("animal_code", "code_count")
+        before = self.warehouse.table("lookup").select("sheep_id", verdict.alias("before"))
+        both = lookup.select("sheep_id", verdict.alias("now")).join(before, "sheep_id", "full")
+        changed = both.where(~F.col("now").eqNullSafe(F.col("before"))).select("sheep_id")
+        found = rows.join(self.gone, "source_file", "left_semi").select("part").unionByName(
+            rows.join(changed, "sheep_id", "left_semi").select("part"))
+        return [r.part for r in found.distinct().collect()]
+
+    def judged_rows(self, lookup: DataFrame, touched: list[str]) -> DataFrame:
+        """The new workbooks' rows in a part of their own, and touched parts without the workbooks that left."""
+        raw = self.source.milk_controls.join(self.new, "source_file", "left_semi")
         distinct = cleaning.distinct_rows(cleaning.parsed_cells(raw))
-        typed = cleaning.typed_cells(cleaning.with_content_hash(distinct))
-        fresh = cleaning.observation_status(typed, self.file_status(), lookup).withColumn("_deleted", F.lit(False))
-
-        previous = self.current_rows()
-        parts = [fresh]
-        if previous is not None:
-            usable = self.source.workbooks.where(has_required_sheets(F.col("sheet_names")))
-            new_codes = self.source.animal_codes.join(files_df, "source_file", "left_semi").join(
-                usable.select("source_file"), "source_file", "left_semi"
-            )
-            tags = new_codes.select(integer_value("sheep_id").alias("sheep_id")).where(
-                F.col("sheep_id").isNotNull()
-            ).distinct()
-            earlier = previous.where(~F.col("_deleted")).join(files_df, "source_file", "left_anti")
-            affected = earlier.join(tags, "sheep_id", "left_semi").drop("batch")
-            rejudged = _rejudge_lookup(affected, lookup)
-            replaced = (
-                previous.where(~F.col("_deleted"))
-                .join(files_df, "source_file", "left_semi")
-                .join(fresh.select("source_file", "sheet_row"), ["source_file", "sheet_row"], "left_anti")
-                .drop("batch")
-                .withColumn("_deleted", F.lit(True))
-            )
-            parts += [rejudged, replaced]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p.select(*out.columns))
-        out.write.mode("overwrite").parquet(f"{self.state}/rows/batch={batch}")
-        self._assign_keys(batch)
-        self._audit(batch)
-
-    def commit_batch(self, batch: int, files: list[str]) -> None:
-        """Record the batch's files in the log; from here on the batch is published."""
-        names = self.spark.createDataFrame([(f,) for f in files], "source_file string")
-        exports = self.source.workbooks.join(names, "source_file", "left_semi").select("source_file", "exported_at")
-        log = exports.select(F.lit(batch).cast("bigint").alias("batch"), "source_file", "exported_at")
-        log.coalesce(1).write.mode("append").parquet(f"{self.state}/loaded")
-
-    def _visible(self, name: str, batch: int) -> DataFrame | None:
-        df = self._read(name)
-        return None if df is None else df.where(F.col("batch") <= batch)
-
-    def _assign_keys(self, batch: int) -> None:
-        rows = self._visible("rows", batch)
-        newest = Window.partitionBy("source_file", "sheet_row")
-        current = rows.withColumn("_newest", F.max("batch").over(newest)).where(F.col("batch") == F.col("_newest"))
-        clean = current.where(~F.col("_deleted") & ~cleaning.any_rule_broken())
-        keys = self._visible("keys", batch - 1)
-        start = 0 if keys is None else (keys.agg(F.max("milk_control_key")).collect()[0][0] or 0)
-        pending = clean.select("source_file", "sheet_row")
-        if keys is not None:
-            pending = pending.join(keys.select("source_file", "sheet_row"), ["source_file", "sheet_row"], "left_anti")
-        order = Window.partitionBy("source_file").orderBy("sheet_row")
-        per_file = pending.groupBy("source_file").agg(F.count(F.lit(1)).alias("_n"))
-        offsets = per_file.withColumn(
-            "_start", F.coalesce(F.sum("_n").over(Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)),
-                                 F.lit(0))
-        ).select("source_file", "_start")
-        new_keys = pending.join(offsets, "source_file").withColumn(
-            "milk_control_key", (F.lit(start) + F.col("_start") + F.row_number().over(order)).cast("bigint")
-        ).select("source_file", "sheet_row", "milk_control_key")
-        new_keys.write.mode("overwrite").parquet(f"{self.state}/keys/batch={batch}")
-
-        sheep = self._visible("sheep", batch - 1)
-        first_sheep = 0 if sheep is None else (sheep.agg(F.max("sheep_key")).collect()[0][0] or 0)
-        tags = clean.select("sheep_id").distinct()
-        if sheep is not None:
-            tags = tags.join(sheep.select("sheep_id"), "sheep_id", "left_anti")
-        numbered = global_row_number(tags, ["sheep_id"], [("_b", F.shiftright("sheep_id", SHIFT))], "_k")
-        numbered.select("sheep_id", (F.lit(first_sheep) + F.col("_k")).cast("int").alias("sheep_key")).write.mode(
-            "overwrite"
-        ).parquet(f"{self.state}/sheep/batch={batch}")
-
-    def _audit(self, batch: int) -> None:
-        keys = self._visible("keys", batch)
-        dup = keys.groupBy("milk_control_key").count().where("count > 1").limit(1).count()
-        rows = keys.groupBy("source_file", "sheet_row").count().where("count > 1").limit(1).count()
-        if dup or rows:
-            raise RuntimeError(f"batch {batch}: observation keys are not unique")
-
-    def run(self, batch_size: int = 4, max_batches: int | None = None) -> int:
-        """Load pending workbooks batch by batch; returns the number of batches run."""
-        done = 0
-        batch = self.last_batch()
-        while max_batches is None or done < max_batches:
-            files = self.pending_files(batch_size)
-            if not files:
-                break
-            batch += 1
-            self.run_batch(batch, files)
-            done += 1
-        return done
-
-
-def _rejudge_lookup(rows: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Recompute the two lookup verdicts of stored rows against a newer lookup."""
-    codes = lookup.select("sheep_id", F.col("animal_code").alias("_code"), F.col("code_count").alias("_count"))
-    joined = rows.join(codes, "sheep_id", "left")
-    has_tag = F.col("sheep_id").isNotNull()
-    return joined.withColumns(
-        {
-            "animal_code": F.col("_code"),
-            "broken_lookup_missing": has_tag & F.col("_count").isNull(),
-            "broken_lookup_conflict": has_tag & F.coalesce(F.col("_count") > 1, F.lit(False)),
+        files = file_status(self.source.workbooks, self.source.sheet_headers)
+        fresh = cleaning.observation_status(cleaning.typed_cells(cleaning.with_content_hash(distinct)), files, lookup)
+        fresh = fresh.withColumn("part", F.lit(f"p{uuid.uuid4().hex}-{self.name}"))
+        if not touched:
+            return fresh
+        rest = self.with_parts("status", touched).join(self.gone, "source_file", "left_anti")
+        name = F.concat(F.substring_index("part", "-", 1), F.lit(f"-{self.name}"))
+        return fresh.unionByName(cleaning.judged_again(rest, lookup).withColumn("part", name))
+
+    def write_star(self, parts: list[str], touched: list[str]) -> dict[str, int]:
+        """Write the fact rows of the new status parts and the dimensions they need, and audit both."""
+        status = self.with_parts("status", parts)
+        clean = cleaning.with_column_types(status.where(~cleaning.any_rule_broken())).withColumn(
+            "group_space", F.coalesce("group_space", F.lit(-1)))
+        before = self.with_parts(FACT, [p for p in self.contents[FACT][0] if p in touched])
+        last = self.warehouse.last_keys()
+        dims = self.grown_dimensions(clean, last)
+        catalogs = {t: self.warehouse.table(t) for t in ("dim_lactation_stage", "dim_data_quality")}
+        rows = star.fact_rows(star.resolved_keys(clean, dims, *catalogs.values()), clean, ("part",))
+        known = before.select("source_file", "source_row_number", F.col("milk_control_key").alias("_known"))
+        rows = rows.join(known, ["source_file", "source_row_number"], "left")
+        key = F.coalesce("_known", F.col("milk_control_key") + last[FACT])
+        facts = self.write_by_part(FACT, rows.withColumn("milk_control_key", key).select(*FACT_COLUMNS, "part"))
+        last[FACT] += sum(facts.values())
+        self.stored(LAST_KEYS, self.spark.createDataFrame(list(last.items()), LAST_KEYS_SCHEMA).coalesce(1))
+
+        written = self.with_parts(FACT, list(facts)).drop("part")
+        if before.join(written, ["source_file", "source_row_number"], "left_anti").limit(1).count():
+            others = [p for p in self.contents[FACT][0] if p not in touched]
+            dims = self.needed_dimensions(self.with_parts(FACT, [*others, *facts]), dims)
+        self.audit({**catalogs, **dims, FACT: written})
+        return facts
+
+    def grown_dimensions(self, clean: DataFrame, last: dict[str, int]) -> dict[str, DataFrame]:
+        """The dimensions with the members of ``clean`` added; animals have their present code. Advances ``last``."""
+        before = {t: self.warehouse.table(t) for t in REBUILT_TABLES if t != FACT}
+        members = self.stored("category_members", star.category_members(clean))
+        found = {
+            "dim_sheep": star.dim_sheep(clean),
+            "dim_management": star.management_from_members(members),
+            "dim_weather_condition": star.weather_from_members(members),
+            "dim_lunar": star.lunar_from_members(members),
         }
-    ).drop("_code", "_count")
+        grown = {}
+        for table, (name, key) in MEMBERS.items():
+            known = before[table].select(name, F.col(key).alias("_known"))
+            rows = found[table].join(known, name, "left")
+            rows = rows.withColumn(key, F.coalesce("_known", F.col(key) + last[table]).cast("int")).drop("_known")
+            gone = before[table].join(found[table], name, "left_anti")
+            grown[table] = self.stored(table, gone.unionByName(rows))
+            last[table] = max(last[table], grown[table].agg(F.max(key)).first()[0] or 0)
+        days = before["dim_date"].select(F.col("full_date").alias("control_date"), F.col("full_date").alias("lambing_date"))
+        grown["dim_date"] = self.stored("dim_date", star.dim_date(clean.select("control_date", "lambing_date").unionByName(days)))
+        return grown
+
+    def needed_dimensions(self, fact: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """``dims`` without the members that no row of ``fact`` refers to; all keys are gathered in one pass."""
+        roles = [F.struct(F.lit(t).alias("dimension"), F.col(c).cast("bigint").alias("key"))
+                 for c, t, _ in FACT_ROLES if t in dims]
+        used = self.stored("used_keys", fact.select(F.inline(F.array(*roles))).distinct())
+        needed = {}
+        for table, (_, key) in MEMBERS.items():
+            keys = used.where(F.col("dimension") == table).select(F.col("key").alias("_used"))
+            needed[table] = self.stored(table, dims[table].join(keys, F.col(key) == F.col("_used"), "left_semi"))
+        dates = used.where(F.col("dimension") == "dim_date").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+        within = F.col("date_key").between(F.col("first"), F.col("last"))
+        needed["dim_date"] = self.stored("dim_date", dims["dim_date"].join(dates, within, "left_semi"))
+        return needed
+
+    def audit(self, tables: dict[str, DataFrame]) -> None:
+        """Check the written fact rows and the dimensions before anyone can see them."""
+        broken = checks.table_constraints({t: tables[t] for t in STAR_TABLES}).where("violations > 0").limit(10).collect()
+        problems = [f"{r.table_name} {r.rule}: {r.violations} rows" for r in broken]
+        orphans = checks.orphan_rows(tables[FACT], tables).first().orphan_rows
+        problems += [f"{orphans} fact rows with unmatched keys"] * bool(orphans)
+        problems += ["fact grain broken"] * (not checks.grain_check(tables[FACT]).first().passed)
+        copies = [checks.duplicate_key_count(tables[t], [name], t) for t, (name, _) in MEMBERS.items()]
+        repeated = reduce(DataFrame.unionByName, copies).where("duplicate_keys > 0").collect()
+        problems += [f"{r.check_name} has repeated members" for r in repeated]
+        if problems:
+            raise AuditFailed("; ".join(problems))

@@ -131,6 +131,12 @@ OBSERVATION_CELLS: tuple[str, ...] = (
     "total_milk_liters",
 )
 
+def cell_name(cell: str) -> str:
+    """The name under which a cell is handed on: times of the day before end in ``_source``, as all source-only cells do."""
+    suffix = "_source_previous_day"
+    return cell.removesuffix(suffix) + "_previous_day_source" if cell.endswith(suffix) else cell
+
+
 OBSERVATION_SHEET = "Hoja1"
 LOOKUP_SHEET = "CODIGOS ANIMALES"
 REQUIRED_SHEETS = (OBSERVATION_SHEET, LOOKUP_SHEET)

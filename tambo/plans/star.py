@@ -2,9 +2,9 @@
 
 Dimension keys are dense 1..N over typed business values (pen 2 before pen
 10), computed with the bucketed global numbering so no step sorts a whole
-table in one task. The fact receives its keys through lookups; small
-dimensions are broadcast after a row-count check, the animal dimension
-(which grows with the data) joins by shuffle.
+table in one task. The fact receives its keys through lookups without
+hints: Spark broadcasts what it knows to be small, and the animal dimension,
+which grows with the data, joins by shuffle.
 """
 
 from __future__ import annotations
@@ -167,8 +167,8 @@ def resolved_keys(clean: DataFrame, dims: dict[str, DataFrame], stage_bands: Dat
     )
 
 
-def fact_rows(resolved: DataFrame, clean: DataFrame) -> DataFrame:
-    """The fact in its published layout: lineage, ten keys, days in milk and 29 measures.
+def fact_rows(resolved: DataFrame, clean: DataFrame, kept: tuple[str, ...] = ()) -> DataFrame:
+    """The fact in its published layout: lineage, ten keys, days in milk and 29 measures, then ``kept`` columns.
 
     Row numbers are prepared on ``clean``, so the key joins behind ``resolved`` run once.
     """
@@ -195,4 +195,5 @@ def fact_rows(resolved: DataFrame, clean: DataFrame) -> DataFrame:
         "data_quality_key",
         F.col("days_in_milk").cast("int"),
         *MEASURE_CELLS,
-    ).select(*FACT_COLUMNS)
+        *kept,
+    ).select(*FACT_COLUMNS, *kept)
