@@ -10,6 +10,7 @@ one session share one memoised build of the clean table and the star.
 from __future__ import annotations
 
 import uuid
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tambo.functions.calendar import date_key as date_key_of
 from tambo.functions.stage import stage_key
 from tambo.plans import analyses, cells, checks, cleaning, star, yields
-from tambo.plans.build import StarBuild
+from tambo.plans.build import DryBuild, StarBuild
 from tambo.plans.catalog import data_dictionary
 from tambo.plans.incremental import LOADED, load_workbooks, observations, pending_workbooks, withdraw
 from tambo.plans.layout import OBSERVATION_CELLS, STAR_TABLES, cell_name
@@ -343,15 +344,22 @@ def table_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_only(spark: SparkSession, source_dir: str, enforce: bool = False) -> DataFrame:
-    """Dry run: violations per rule; no star table is published.
+    """Dry run: clean, validate and build the whole star without writing any table; violations per rule.
 
-    With ``enforce`` it raises ``ValidationError`` with up to ten rejected rows, or the broken rules.
+    With ``enforce`` it raises ``ValidationError`` with up to ten rejected rows, or the broken rules. It
+    always raises if the rows that pass make a star that breaks its own rules. If these
+    files have been built before, that build is judged.
     """
-    b = _build(spark, source_dir)
-    duplicates = checks.duplicate_groups(b.accepted, b.source.milk_controls)
-    report = checks.validate_only(b.status, duplicates, star.stage_of(b.stage_bands, F.col("days_in_milk")))
+    finished = StarBuild.finished(spark, source_dir)
+    with nullcontext(finished) if finished else DryBuild(spark, source_dir) as b:
+        checks.enforce(checks.table_constraints(b.star_tables()), F.col("violations") > 0, "broken star tables")
+        duplicates = checks.duplicate_groups(b.accepted, b.source.milk_controls)
+        report = checks.validate_only(b.status, duplicates, star.stage_of(b.stage_bands, F.col("days_in_milk")))
+        rows = report.collect()  # one for each rule
+        if enforce:
+            checks.enforce(cleaning.quarantine(b.status), F.lit(True), "rejected source rows")
+        report = spark.createDataFrame(rows, report.schema)
     if enforce:
-        checks.enforce(cleaning.quarantine(b.status), F.lit(True), "rejected source rows")
         checks.enforce(report, ~F.col("passed"), "broken rules")
     return report
 

@@ -19,7 +19,9 @@ it is identical for any input partitioning and on every rerun or retry.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +31,19 @@ from tambo.session import checkpoint_dir
 SHIFT = 16  # bucket width 2**16 rows for integer row positions
 
 
+_in_memory = ContextVar("bucket tables are held in memory", default=False)
+
+
+@contextmanager
+def buckets_in_memory() -> Iterator[None]:
+    """Number rows without writing anything: bucket tables are persisted instead of checkpointed."""
+    token = _in_memory.set(True)
+    try:
+        yield
+    finally:
+        _in_memory.reset(token)
+
+
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
@@ -46,14 +61,14 @@ def bucket_offsets(df: DataFrame, bucket_names: Sequence[str], ranges: int = OFF
     with its range numbers is checkpointed to the session's shared
     checkpoint folder, so both uses see one fixed assignment.
     """
-    checkpoint_dir(df.sparkSession)
     order = [F.col(b).asc_nulls_first() for b in bucket_names]
     counts = df.groupBy(*bucket_names).agg(F.count(F.lit(1)).alias("_bucket_rows"))
-    ranged = (
-        counts.repartitionByRange(ranges, *order)
-        .withColumn("_range", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    ranged = counts.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
+    if _in_memory.get():
+        ranged = ranged.persist()
+    else:
+        checkpoint_dir(df.sparkSession)
+        ranged = ranged.checkpoint(eager=True)
     totals = ranged.groupBy("_range").agg(F.sum("_bucket_rows").alias("_range_rows"))
     before_range = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     range_start = totals.select(

@@ -19,6 +19,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tambo.operators.keys import buckets_in_memory
 from tambo.plans import cleaning, star
 from tambo.session import warehouse_dir
 from tambo.sources.tables import MilkSource, input_fingerprint
@@ -125,3 +126,32 @@ class StarBuild:
         tables["dim_data_quality"] = self.quality_codes
         tables["fact_milk_control"] = self.fact
         return tables
+
+    @classmethod
+    def finished(cls, spark: SparkSession, path: str) -> "StarBuild | None":
+        """The build of the files under ``path`` if its fact is written already."""
+        inputs, build = _BUILDS.get((spark.sparkContext.applicationId, path.rstrip("/")), (None, None))
+        done = build and "fact_milk_control" in build.written and inputs == input_fingerprint(spark, path)
+        return build if done else None
+
+
+class DryBuild(StarBuild):
+    """The same tables held in memory; use it as a context manager, which lets go of them at the end."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.held: list[DataFrame] = []
+
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        self.held.append(df.persist())
+        return self.held[-1]
+
+    def __enter__(self) -> "DryBuild":
+        self.buckets = buckets_in_memory()
+        self.buckets.__enter__()
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.buckets.__exit__(*error)
+        for df in self.held:
+            df.unpersist()
