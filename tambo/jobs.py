@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tambo.functions.calendar import date_key as date_key_of
 from tambo.functions.stage import stage_key
-from tambo.plans import analyses, cells, checks, cleaning, star, yields
+from tambo.plans import analyses, cells, checks, cleaning, effects, star, yields
 from tambo.plans.build import DryBuild, StarBuild
 from tambo.plans.catalog import data_dictionary
 from tambo.plans.incremental import LOADED, load_workbooks, observations, pending_workbooks, withdraw
@@ -158,6 +158,11 @@ def yield_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return yields.yield_alerts(b.fact, b.dims["dim_sheep"])
 
 
+def yield_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How stage, pen and heat each change yield with the others held fixed, repeated controls allowed for."""
+    return effects.yield_effects(_build(spark, source_dir).fact)
+
+
 # Sources and cleaning ----------------------------------------------------------------------
 
 
