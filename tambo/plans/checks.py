@@ -252,7 +252,7 @@ def unique_keys(raw: DataFrame, lookup: DataFrame, tables: Mapping[str, DataFram
     )
     parts = [source_row, lookup_tags, shared_codes]
     for table in STAR_TABLES:
-        for keys in STAR_KEYS[table]:
+        for keys in STAR_KEYS[table][:2]:  # primary and natural key; the rest are other names of the latter
             parts.append(duplicate_key_count(tables[table], list(keys), f"{table}.{'+'.join(keys)}"))
     out = parts[0]
     for p in parts[1:]:
