@@ -639,7 +639,7 @@ def lactation_curve_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.lactation_curve_fit(_build(spark, source_dir).fact)
 
 
-def incremental_load(spark: SparkSession, source_dir: str, batch_size: int = 8) -> DataFrame:
+def incremental_load(spark: SparkSession, source_dir: str, batch_size: int = 16) -> DataFrame:
     """Add workbooks exported since the last load to the published star, in batches; its observations.
 
     Without a published star it begins with an empty one. A load that was stopped goes on where it was.

@@ -76,6 +76,9 @@ class Change:
         self.parts: dict[str, str] = {}
         self.schemas: dict[str, StructType] = {}
 
+    def published(self, table: str) -> DataFrame:
+        return self.warehouse.read_parts(table, self.contents[table][0])
+
     def stored(self, table: str, rows: DataFrame) -> DataFrame:
         """``rows`` written as the table's next and only part."""
         self.parts[table] = self.warehouse.write_part(table, rows)
@@ -100,7 +103,7 @@ class Change:
         changes = {}
         loaded = self.source.workbooks.select("source_file", "exported_at").join(self.new, "source_file", "left_semi")
         if LOADED in self.contents:
-            loaded = self.warehouse.table(LOADED).join(self.gone, "source_file", "left_anti").unionByName(loaded)
+            loaded = self.published(LOADED).join(self.gone, "source_file", "left_anti").unionByName(loaded)
         loaded = self.stored(LOADED, loaded)
         codes = self.source.animal_codes.join(loaded, "source_file", "left_semi")
         lookup = self.stored("lookup", cleaning.clean_lookup(codes, self.source.workbooks))
@@ -123,7 +126,7 @@ class Change:
             return []
         rows = self.with_parts("status", self.contents["status"][0]).select("part", "source_file", "sheep_id")
         verdict = F.struct("animal_code", "code_count")
-        before = self.warehouse.table("lookup").select("sheep_id", verdict.alias("before"))
+        before = self.published("lookup").select("sheep_id", verdict.alias("before"))
         both = lookup.select("sheep_id", verdict.alias("now")).join(before, "sheep_id", "full")
         changed = both.where(~F.col("now").eqNullSafe(F.col("before"))).select("sheep_id")
         found = rows.join(self.gone, "source_file", "left_semi").select("part").unionByName(
@@ -149,9 +152,9 @@ class Change:
         clean = cleaning.with_column_types(status.where(~cleaning.any_rule_broken())).withColumn(
             "group_space", F.coalesce("group_space", F.lit(-1)))
         before = self.with_parts(FACT, [p for p in self.contents[FACT][0] if p in touched])
-        last = self.warehouse.last_keys()
+        last = {r.table_name: r.last_key for r in self.published(LAST_KEYS).collect()}
         dims = self.grown_dimensions(clean, last)
-        catalogs = {t: self.warehouse.table(t) for t in ("dim_lactation_stage", "dim_data_quality")}
+        catalogs = {t: self.published(t) for t in ("dim_lactation_stage", "dim_data_quality")}
         rows = star.fact_rows(star.resolved_keys(clean, dims, *catalogs.values()), clean, ("part",))
         known = before.select("source_file", "source_row_number", F.col("milk_control_key").alias("_known"))
         rows = rows.join(known, ["source_file", "source_row_number"], "left")
@@ -169,7 +172,7 @@ class Change:
 
     def grown_dimensions(self, clean: DataFrame, last: dict[str, int]) -> dict[str, DataFrame]:
         """The dimensions with the members of ``clean`` added; animals have their present code. Advances ``last``."""
-        before = {t: self.warehouse.table(t) for t in REBUILT_TABLES if t != FACT}
+        before = {t: self.published(t) for t in REBUILT_TABLES if t != FACT}
         members = self.stored("category_members", star.category_members(clean))
         found = {
             "dim_sheep": star.dim_sheep(clean),
