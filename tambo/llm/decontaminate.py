@@ -46,6 +46,21 @@ def seeds(words: np.ndarray, short: bool = False) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(found), np.concatenate(starts)
 
 
+def common_shifts(doc_seeds: np.ndarray, doc_starts: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """Each place, once, at which an item laid over a document shares a seed with it.
+
+    ``doc_seeds`` are in ascending order. Places are marked rather than listed, as texts that repeat a word
+    thousands of times share millions of pairs of seeds.
+    """
+    found, starts = seeds(item, len(item) <= SHORT_WORDS)
+    first, end = np.searchsorted(doc_seeds, found), np.searchsorted(doc_seeds, found, "right")
+    shared = np.flatnonzero(first < end)
+    marked = np.zeros(int(doc_starts.max(initial=0)) + len(item) + 1, dtype=bool)
+    for low, high, start in zip(first[shared], end[shared], starts[shared], strict=True):
+        marked[doc_starts[low:high] - start + len(item)] = True
+    return np.flatnonzero(marked) - len(item)
+
+
 def agreeing_stretch(doc: np.ndarray, item: np.ndarray, shift: int, percent: int, least: int) -> tuple[int, int, int]:
     """First word, length and agreeing words of a stretch of an item laid over a document at ``shift``.
 
@@ -95,18 +110,16 @@ def benchmark_overlaps(
     def read_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [_words(text) for text in batch.column("data").to_pylist()]
-            found = [seeds(w, LEAST_WORDS <= len(w) <= SHORT_WORDS) for w in words]
+            found = [np.unique(seeds(w, LEAST_WORDS <= len(w) <= SHORT_WORDS)[0]) for w in words]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("item_id"), pa.array([w.view(np.int64) for w in words], pa.list_(pa.int64())),
-                 pa.array([s.view(np.int64) for s, _ in found], pa.list_(pa.int64())),
-                 pa.array([at.astype(np.int32) for _, at in found], pa.list_(pa.int32()))],
-                names=["item_id", "words", "seeds", "starts"],
+                 pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))],
+                names=["item_id", "words", "seeds"],
             )
 
     items = benchmark.where("item_id IS NOT NULL").select("item_id", F.col("text").cast("binary").alias("data"))
-    items = staged(items.mapInArrow(read_items, "item_id long, words array<long>, seeds array<long>, starts array<int>"), "items")
-    entries = items.select("item_id", F.explode(F.arrays_zip("seeds", "starts")).alias("entry"))
-    entries = entries.select("item_id", F.col("entry.seeds").alias("seed"), F.col("entry.starts").alias("item_start"))
+    items = staged(items.mapInArrow(read_items, "item_id long, words array<long>, seeds array<long>"), "items")
+    entries = items.select("item_id", F.explode("seeds").alias("seed"))
 
     # One 64-bit word of the map per row, so its size depends on FILTER_BITS alone.
     place = F.pmod("seed", F.lit(FILTER_BITS))
@@ -122,34 +135,34 @@ def benchmark_overlaps(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = known.value
         for batch in batches:
-            ids, hits, places = [], [], []
+            ids, hits = [], []
             for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "data")), strict=True):
-                found, starts = seeds(_words(text), short)
+                found = np.unique(seeds(_words(text), short)[0])
                 spot = found.view(np.int64) % FILTER_BITS
                 hit = np.flatnonzero(bits[spot >> 3] >> (spot & 7).astype(np.uint8) & 1)
                 ids.append(np.full(len(hit), doc_id, dtype=np.int64))
                 hits.append(found[hit].view(np.int64))
-                places.append(starts[hit].astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(c)) for c in (ids, hits, places)], names=["doc_id", "seed", "doc_start"]
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (ids, hits)], names=["doc_id", "seed"])
 
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("binary").alias("data"))
-    hits = texts.mapInArrow(search, "doc_id long, seed long, doc_start int").join(entries, "seed")
-    laid = hits.select("doc_id", "item_id", (F.col("doc_start") - F.col("item_start")).alias("shift")).distinct()
+    hits = texts.mapInArrow(search, "doc_id long, seed long").join(entries, "seed")
+    laid = hits.select("doc_id", "item_id").distinct()
     laid = staged(laid, "seed-hits").join(items.select("item_id", "words"), "item_id")
-    laid = laid.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift", "words")).alias("laid"))
+    laid = laid.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "words")).alias("laid"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, text, laid in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "data", "laid")), strict=True):
                 doc, best = _words(text), {}
+                doc_seeds, doc_starts = seeds(doc, short)
+                order = np.argsort(doc_seeds)
+                doc_seeds, doc_starts = doc_seeds[order], doc_starts[order]
                 for one in laid:
                     item = np.array(one["words"], dtype=np.int64).view(np.uint64)
-                    if -len(item) < one["shift"] < len(doc):
-                        least = min(least_words, -(-percent * len(item) // 100))
-                        first, size, same = agreeing_stretch(doc, item, one["shift"], percent, least)
+                    least = min(least_words, -(-percent * len(item) // 100))
+                    for shift in common_shifts(doc_seeds, doc_starts, item).tolist():
+                        first, size, same = agreeing_stretch(doc, item, shift, percent, least)
                         if same >= least:
                             best[one["item_id"]] = max(best.get(one["item_id"], (0,)), (same, -first, size))
                 rows += [(doc_id, item_id, -back, size, same) for item_id, (same, back, size) in best.items()]

@@ -87,3 +87,12 @@ def test_every_passage_that_counts_is_found(spark, documents):
 
 def test_no_documents(documents):
     assert remove_repeated_passages(documents([])).collect() == []
+
+
+def test_texts_of_one_repeated_word_are_compared(spark, documents):
+    """A document and an item that repeat one word thousands of times share millions of pairs of seeds."""
+    items = [(1, "la " * 4000), (2, " ".join(f"w{n}" for n in range(20)))]
+    docs = [(1, "la " * 16000), (2, "la " * 9 + items[1][1]), (3, "so " * 16000)]
+    found = benchmark_overlaps(documents(docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): (r.first_word, r.n_words, r.n_agreeing) for r in found} == {
+        (1, 1): (0, 4000, 4000), (2, 2): (9, 20, 20)}
