@@ -137,11 +137,11 @@ def benchmark_overlaps(
         for batch in batches:
             ids, hits = [], []
             for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "data")), strict=True):
-                found = np.unique(seeds(_words(text), short)[0])
+                found = seeds(_words(text), short)[0]
                 spot = found.view(np.int64) % FILTER_BITS
-                hit = np.flatnonzero(bits[spot >> 3] >> (spot & 7).astype(np.uint8) & 1)
+                hit = np.unique(found[np.flatnonzero(bits[spot >> 3] >> (spot & 7).astype(np.uint8) & 1)])
                 ids.append(np.full(len(hit), doc_id, dtype=np.int64))
-                hits.append(found[hit].view(np.int64))
+                hits.append(hit.view(np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (ids, hits)], names=["doc_id", "seed"])
 
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("binary").alias("data"))
