@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tambo.functions.calendar import date_key as date_key_of
 from tambo.functions.stage import stage_key
-from tambo.plans import analyses, cells, checks, cleaning, effects, star, yields
+from tambo.plans import analyses, cells, checks, cleaning, effects, forecast, history, star, station, yields
 from tambo.plans.build import DryBuild, StarBuild
 from tambo.plans.catalog import data_dictionary
 from tambo.plans.incremental import LOADED, load_workbooks, observations, pending_workbooks, withdraw
@@ -163,6 +163,28 @@ def yield_effects(spark: SparkSession, source_dir: str) -> DataFrame:
     return effects.yield_effects(_build(spark, source_dir).fact)
 
 
+def yield_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected litres of the last 28 days' controls from earlier ones, to plan deliveries and judge the forecasts."""
+    return forecast.yield_forecast(_build(spark, source_dir).fact)
+
+
+def daily_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each control day's figures after every workbook that changed them, to explain why an old report differs."""
+    b = _build(spark, source_dir)
+    return history.daily_restatements(b.fact, b.source.workbooks)
+
+
+def animal_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of an animal's code and breed, to read old figures with the attributes valid then."""
+    source = _build(spark, source_dir).source
+    return history.animal_history(source.animal_codes, source.workbooks)
+
+
+def station_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One weather record per day, so that rain and radiation can be summed over time."""
+    return station.station_weather(_build(spark, source_dir).clean)
+
+
 # Sources and cleaning ----------------------------------------------------------------------
 
 
