@@ -3,15 +3,18 @@
 Some patterns are secrets on their own. Others are weak: a long mixed token, an
 account name or an endpoint says little alone, but together within one scope
 they make a usable credential. Weak parts are therefore joined by interval and
-reported only where the complementary parts lie within reach.
+reported only where the complementary parts lie within reach. Parts complement
+each other only if they stand apart: an account name or an address is never its
+own secret.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -50,31 +53,35 @@ def standalone_secrets(text: str) -> list[Span]:
 
 
 def _near(spans: list[Span], others: list[Span]) -> list[Span]:
-    """Spans that have one of ``others`` within their scope: an interval join that keeps the left side."""
+    """Spans with one of ``others`` in their scope but apart from them: an interval join that keeps the left side."""
     if not others:
         return []
     starts = sorted(s for s, _, _ in others)
     ends = sorted(e for _, e, _ in others)
-    # Others that begin before the scope's end, less those that end before its start, overlap it.
-    return [x for x in spans if bisect_left(starts, x[1] + SCOPE_CHARS) > bisect_left(ends, x[0] - SCOPE_CHARS)]
+
+    def meeting(start: int, end: int) -> int:
+        """How many others share a character with an interval: those begun before its end, less those ended by its start."""
+        return bisect_left(starts, end) - bisect_right(ends, start)
+
+    return [x for x in spans if meeting(x[0] - SCOPE_CHARS, x[1] + SCOPE_CHARS) > meeting(x[0], x[1])]
 
 
 def linked_parts(text: str, strong: list[Span]) -> list[Span]:
     """Weak parts of credentials whose complementary parts lie in the same scope."""
-    covered = sorted(strong)
-    reach = [s for s, _, _ in covered]
+    identifiers = [x for x in strong if x[2] == "access"] + [(*m.span(), "identifier") for m in _IDENTIFIER.finditer(text)]
+    if not identifiers:
+        return []
+    endpoints = [(*m.span(), "endpoint") for m in _ENDPOINT.finditer(text)] if "://" in text else []
+    taken = sorted(strong + identifiers + endpoints)
+    starts = [x[0] for x in taken]
+    reach = [-1, *accumulate((x[1] for x in taken), max)]  # the largest end among the spans so far
 
     def free(span: Span) -> bool:
-        at = bisect_left(reach, span[1])
-        return all(covered[i][1] <= span[0] for i in range(max(0, at - 3), at))
+        return reach[bisect_left(starts, span[1])] <= span[0]
 
     tokens = [(*m.span(), "secret") for m in _TOKEN.finditer(text)
               if re.search(r"\d", m[0]) and re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0])]
     secrets = [x for x in strong if x[2] != "access"] + [x for x in tokens if free(x)]
-    if not secrets:
-        return []
-    identifiers = [x for x in strong if x[2] == "access"] + [(*m.span(), "identifier") for m in _IDENTIFIER.finditer(text)]
-    endpoints = [(*m.span(), "endpoint") for m in _ENDPOINT.finditer(text)] if "://" in text else []
     secrets = _near(secrets, identifiers)
     identifiers = _near(identifiers, secrets)
     endpoints = _near(_near(endpoints, secrets), identifiers)
