@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -107,39 +108,39 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 def exchange_pieces(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """Local search between underfull sequences; each step raises the sum of squared fills."""
     fill = [sum(lengths[i] for i in items) for items in bins]
-    offers: dict[int, set[tuple[int, tuple[int, ...]]]] = {}
+    offers: dict[int, dict[int, tuple[int, ...]]] = {}
     sizes = 0  # bit s is set if an underfull sequence offers one or two pieces of total length s
 
-    def parts(items: list[int]) -> Iterator[tuple[int, ...]]:
-        for at, one in enumerate(items[:12]):
-            yield (one,)
-            yield from ((one, two) for two in items[at + 1 : 12])
+    def parts(items: list[int]) -> dict[int, tuple[int, ...]]:
+        """One or two pieces for every total length that a sequence can give."""
+        first = {lengths[i]: i for i in reversed(items)}
+        last = {lengths[i]: i for i in items}
+        twins = {2 * size: (first[size], last[size]) for size in first if first[size] != last[size]}
+        pairs = {lengths[a] + lengths[b]: (a, b) for a, b in combinations(first.values(), 2)}
+        return twins | pairs | {size: (i,) for size, i in first.items()}
 
     def publish(b: int, offered: bool) -> None:
         nonlocal sizes
-        for part in parts(bins[b]):
-            size = sum(lengths[i] for i in part)
-            held = offers.setdefault(size, set())
+        for size, part in parts(bins[b]).items():
+            held = offers.setdefault(size, {})
             if offered:
-                held.add((b, part))
+                held[b] = part
                 sizes |= 1 << size
             else:
-                held.discard((b, part))
+                held.pop(b, None)
                 if not held:
                     sizes &= ~(1 << size)
 
     def improve(a: int) -> bool:
         room = capacity - fill[a]
         best = None
-        for given in [(), *((i,) for i in bins[a])]:
+        for given in [(), *((i,) for i in {lengths[i]: i for i in bins[a]}.values())]:
             own = sum(lengths[i] for i in given)
+            if own == fill[a]:
+                continue  # to give all for something longer can't raise the sum
             below = sizes & ((1 << (own + room + 1)) - 1)
-            for _ in range(4):
-                size = below.bit_length() - 1
-                gain = size - own
-                if gain <= 0 or best and gain <= best[0]:
-                    break
-                found = next(((b, p) for b, p in offers[size] if b != a and fill[b] < fill[a] + gain), None)
+            while (gain := (size := below.bit_length() - 1) - own) > (best[0] if best else 0):
+                found = next(((b, p) for b, p in offers[size].items() if fill[b] < fill[a] + gain), None)
                 if found:
                     best = gain, given, *found
                     break
@@ -193,7 +194,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                 place += lengths[item]
         return rows.drop(columns="packing_group").assign(sequence_id=sequence, offset=offset)
 
-    dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
+    # The row's place in the written table keeps equal rows from meeting in one group.
+    deal = F.xxhash64(*pieces.columns, F.monotonically_increasing_id())
+    dealt = pieces.withColumn("packing_group", F.pmod(deal, F.lit(groups)))
     schema = pieces.limit(0).withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
     return dealt.groupBy("packing_group").applyInPandas(arrange, schema)
 

@@ -7,7 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from tambo.llm.nearest import nearest_vectors
-from tambo.llm.packing import best_fit, exchange_pieces, packed_documents
+from tambo.llm.packing import best_fit, exchange_pieces, pack, packed_documents
 
 
 def test_packed_pieces_hold_the_tokenizer_ids(documents, odd_rows):
@@ -44,6 +44,33 @@ def test_exchanges_empty_sequences():
     assert len(better) <= len(first)
 
 
+def test_sequences_of_small_sets_are_as_few_as_possible():
+    def fewest(left, rooms):
+        """The least number of sequences, by trying every place for every piece."""
+        if not left:
+            return len(rooms)
+        tried = {room: n for n, room in enumerate(rooms) if room >= left[0]}
+        options = [fewest(left[1:], [r - left[0] * (i == n) for i, r in enumerate(rooms)]) for n in tried.values()]
+        return min([*options, fewest(left[1:], [*rooms, 20 - left[0]])])
+
+    rng = random.Random(4)
+    more = 0
+    for _ in range(60):
+        lengths = [rng.randrange(2, 14) for _ in range(8)]
+        found = exchange_pieces(best_fit(lengths, 20), lengths, 20)
+        assert sorted(i for b in found for i in b) == list(range(8))
+        assert max(sum(lengths[i] for i in b) for b in found) <= 20
+        more += len(found) - fewest(sorted(lengths, reverse=True), [])
+    assert 0 <= more <= 2
+
+
+def test_equal_pieces_are_spread_over_groups(spark):
+    pieces = spark.range(100_000).selectExpr("CAST(NULL AS LONG) AS doc_id", "7L AS length")
+    found = pack(pieces).selectExpr("sequence_id >> 32 AS packed_together", "sequence_id", "offset")
+    assert found.distinct().count() == 100_000
+    assert found.groupBy("packed_together").count().agg({"count": "max"}).first()[0] < 25_000
+
+
 def test_nearest_vectors_equal_brute_force_on_small_blocks(spark):
     rng = np.random.default_rng(5)
     vectors = [(n, rng.standard_normal(12).tolist()) for n in range(300)]
