@@ -69,11 +69,12 @@ def write_archives(pages: DataFrame, path: str) -> None:
         header("Content-Length", F.col("bytes").cast("string")), F.lit(_LINE),
     )
     block = either(F.concat(http, F.col("payload")), http)
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     record = F.concat(
         F.lit(f"WARC/1.1{_LINE}"),
         header("WARC-Type", either(F.lit("response"), F.lit("revisit"))),
         header("WARC-Record-ID", _record_id(F.col("page_id"), F.col("url"))),
-        header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        header("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.coalesce(header("WARC-Target-URI", F.col("url")), F.lit("")),
         F.coalesce(header("Page-ID", F.col("page_id").cast("string")), F.lit("")),
         header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
