@@ -20,18 +20,29 @@ _GNU = {"gpl": r"general public licen[sc]e", "lgpl": r"(?:lesser|library) genera
 _VERSION = r"(?:version |v ?)?(?P<version>[123](?:\.[01])?)"
 _LATER = r"(?: of the licen[sc]e)?(?: only| or(?: at your option)?(?: any)? later(?: version)?| or)?"
 _FSF = r"(?: as published by the free software foundation(?: inc)?)?"
+_SEE = r"(?: see (?:\w+ ){1,10}for (?:more |full |further )?(?:details|information))?"
+_NAMED = r"(?:spdx )?licen[sc]e(?: identifier)? "  # as in file headers and package data
 _MODIFY = r"you (?:can|may) redistribute (?:it|this \w+) and or modify (?:it )?under the terms of the gnu "
 
 # Known licence sentences by identifier, as patterns over normalised words: lower case, one space,
 # no punctuation but dots inside numbers.
 SENTENCES = {
     "all-rights": r"(?:copyright [^\n]* )?all rights reserved",
-    "mit-notice": _UNDER + r"(?:mit|expat|x11) licen[sc]e(?: mit)?",
+    "mit-notice": _UNDER + r"(?:mit|expat|x11) licen[sc]e(?: mit)?" + _SEE,
     "mit-style": r"use of this source code is governed by an mit style licen[sc]e .*",
-    "apache-2-notice": _UNDER + r"apache licen[sc]e (?:version |v ?)?2(?:\.0)?(?: the licen[sc]e)?",
+    "apache-2-notice": _UNDER + r"apache licen[sc]e (?:version |v ?)?2(?:\.0)?(?: the licen[sc]e)?" + _SEE,
     "apache-2-asf": r"the asf licenses this file to you under the apache license version 2\.0(?: the license)?",
     "apache-2-title": r"apache license version 2\.0 january 2004",
-    **{f"{name}-notice": _UNDER + rf"(?:gnu )?(?:{words}|{name})(?: {name})? ?{_VERSION}{_LATER}" for name, words in _GNU.items()},
+    **{f"{name}-notice": _UNDER + rf"(?:gnu )?(?:{words}|{name})(?: {name})? ?{_VERSION}{_LATER}{_SEE}" for name, words in _GNU.items()},
+    **{f"{name}-title": rf"gnu {words} {_VERSION} (?:\d+ )?[a-z]+ \d{{4}}" for name, words in _GNU.items()},
+    **{f"{name}-named": _NAMED + rf"(?:gnu )?(?:{words}|{name}) ?{_VERSION}{_LATER}" for name, words in _GNU.items()},
+    "mit-named": _NAMED + r"(?:mit|expat)(?: licen[sc]e)?",
+    "isc-named": _NAMED + r"isc(?: licen[sc]e)?",
+    "apache-2-named": _NAMED + r"apache (?:licen[sc]e )?(?:version |v ?)?2(?:\.0)?",
+    "bsd-named": _NAMED + r"bsd (?P<clauses>[234]) clause(?: licen[sc]e)?",
+    "mpl-named": _NAMED + r"mpl (?P<version>1\.[01]|2\.0)",
+    "mpl-title": r"mozilla public licen[sc]e version (?P<version>1\.[01]|2\.0)",
+    "mpl-under": _UNDER + r"mozilla public licen[sc]e (?:version |v ?)?(?P<version>1\.[01]|2\.0)" + _SEE,
     **{f"{name}-grant": _MODIFY + rf"{words} {_VERSION}{_LATER}{_FSF}{_LATER}" for name, words in _GNU.items()},
     **{f"{name}-grant-later": _MODIFY + rf"{words}{_FSF} (?:either )?{_VERSION}{_LATER}" for name, words in _GNU.items()},
     # Older notices have a semicolon before the version.
@@ -50,7 +61,7 @@ SENTENCES = {
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software .*",
     "mit-condition": r"the above copyright notice and this permission notice(?: including the next paragraph)? shall be included in all copies .*",
     "as-is": r"(?:the|this) software is provided (?:by (?:\w+ ){1,15})?as is .*",
-    "bsd-notice": _UNDER + r"(?:bsd )?(?P<clauses>[23]) clause (?:bsd )?licen[sc]e",
+    "bsd-notice": _UNDER + r"(?:bsd )?(?P<clauses>[23]) clause (?:bsd )?licen[sc]e" + _SEE,
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted .*",
     "bsd-source": r"(?:\w )?redistributions of source code must retain the above copyright notice .*",
     "bsd-binary": r"(?:\w )?redistributions in binary form must reproduce the above copyright notice .*",
@@ -65,9 +76,14 @@ RULES = (
     ("MIT", ("mit-grant", "mit-condition", "as-is")),
     ("ISC", ("isc-grant", "as-is")),
     *((f"{name.upper()}-{{version}}", (f"{name}-terms", "gnu-version")) for name in _GNU),
-    *((f"{name.upper()}-{{version}}", (f"{name}-{kind}",)) for name in _GNU for kind in ("notice", "grant", "grant-later")),
+    *((f"{name.upper()}-{{version}}", (f"{name}-{kind}",)) for name in _GNU for kind in ("notice", "grant", "grant-later", "title", "named")),
     ("MIT", ("mit-notice",)),
     ("MIT", ("mit-style",)),
+    ("MIT", ("mit-named",)),
+    ("ISC", ("isc-named",)),
+    ("Apache-2.0", ("apache-2-named",)),
+    ("BSD-{clauses}-Clause", ("bsd-named",)),
+    *(("MPL-{version}", (f"mpl-{kind}",)) for kind in ("named", "title", "under")),
     ("Apache-2.0", ("apache-2-notice",)),
     ("Apache-2.0", ("apache-2-asf",)),
     ("Apache-2.0", ("apache-2-title",)),
@@ -89,7 +105,11 @@ MOST_BETWEEN = 2  # other sentences allowed between two sentences of a rule
 _KNOWN = {name: re.compile(f"^(?:{pattern})$".replace(" ", r"\s"), re.DOTALL | re.MULTILINE) for name, pattern in SENTENCES.items()}
 _CLUES = ("licen", "rights", "permission", "redistribution", "software")
 _CC_WORDS = (("attribution", "by"), (r"non\s?commercial", "nc"), (r"no\s?deriv(ative)?s", "nd"), (r"share\s?alike", "sa"))
-_LINE = re.compile(r"(?:[^.!?;:\n]|[.:](?=\S)|\n(?=[a-z(]))+")
+# A line that only names a licence stands alone, whatever follows it.
+_LINE = re.compile(
+    r"^[^\w\n]*(?:SPDX-)?[Ll]icense(?:-Identifier)?:[ \t]*[\w.+-]+(?: [Ll]icense)?[^\w\n]*$|(?:[^.!?;:\n]|[.:](?=\S)|\n(?=[a-z(]))+",
+    re.MULTILINE,
+)
 _WRAP = re.compile(r"\n[^\w\n]*")  # one line break, with the next line's indent and comment signs
 _WORD = re.compile(r"\w")
 _NOT_WORDS = re.compile(r"[^a-z0-9.]+|\.(?!\d)")

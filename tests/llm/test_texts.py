@@ -169,3 +169,50 @@ def test_standard_notices_are_found_however_they_are_wrapped():
 def test_licence_lines_without_a_full_stop_stand_alone():
     text = "Notes\nAll rights reserved\nLicensed under the MIT License\nNext heading\nTHE SOFTWARE IS PROVIDED AS IS\nReleased under the Apache License 2.0\nEnd"
     assert [x[0] for x in find_licenses(text)] == ["All-Rights-Reserved", "MIT", "Apache-2.0"]
+
+
+def test_licences_named_in_headers_readmes_and_titles():
+    named = {
+        "// SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "# SPDX-License-Identifier: Apache-2.0\nimport os": "Apache-2.0", "License: BSD-3-Clause": "BSD-3-Clause",
+        "This project is licensed under the MIT License - see the LICENSE file for details": "MIT",
+        "This project is licensed under the Apache License 2.0 - see the [LICENSE.md](LICENSE.md) file for details.": "Apache-2.0",
+        "License: MIT": "MIT", "name: x\nLicense: ISC\nversion: 1": "ISC", "/* SPDX-License-Identifier: MIT */\nint x;": "MIT", "## License\nMIT": "MIT",
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright": "GPL-3.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999\n": "LGPL-2.1",
+        "Mozilla Public License Version 2.0\n==================================\n": "MPL-2.0",
+    }
+    for text, name in named.items():
+        assert [x[0] for x in find_licenses(text)] == [name], text
+    assert find_licenses("Her driving license: mitigating facts were heard. The license: none.") == []
+
+
+def test_parts_that_overlap_are_not_a_credential():
+    for text in ("Account: alice. See https://example.com/Docs/Guides/Release2024Notes", "username = AliceFromAccounting2024Berlin",
+                 "login: bob and username = AliceFromAccounting2024Berlin"):
+        assert find_secrets(text) == []
+
+
+def test_linked_parts_equal_a_comparison_of_all_pairs():
+    rng = random.Random(3)
+    parts = ["user: anna", "https://db.example.com/x", "Zk3" * 8, KEY, f"token={HEX}", "far " * 30, "plain words", "login=Qz9" + "Ab1" * 7]
+    linked = 0
+    for _ in range(300):
+        text = " ".join(rng.choices(parts, k=8))
+        spans = find_secrets(text)
+        strong = [s for s in spans if s[2] in ("assign", "access", "hex")]
+        names = [(*m.span(), "identifier") for m in re.finditer(r"\b(?:user: |login=)\w+", text)]
+        hosts = [(*m.span(), "endpoint") for m in re.finditer(r"https://\S+", text)]
+        tokens = [(*m.span(), "secret") for m in re.finditer(r"(?<!\S)(?:Zk3){8}(?!\S)", text)]
+
+        def linked_to(spans, others):
+            return [a for a in spans if any((b[1] <= a[0] or b[0] >= a[1]) and b[0] < a[1] + 200 and b[1] > a[0] - 200 for b in others)]
+
+        secrets = linked_to([s for s in strong if s[2] != "access"] + tokens, [s for s in strong if s[2] == "access"] + names)
+        identifiers = linked_to([s for s in strong if s[2] == "access"] + names, secrets)
+        expected = secrets + identifiers + linked_to(linked_to(hosts, secrets), identifiers)
+        expected = {s for s in expected if s[2] in ("identifier", "secret", "endpoint")}
+        assert {s for s in spans if s not in strong} == expected
+        linked += len(expected)
+    assert linked
+    assert len(find_secrets(f"user: anna {'Zk3' * 8} " * 50_000)) == 100_000
