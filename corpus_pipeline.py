@@ -1,11 +1,16 @@
 """Pipeline that turns raw documents into packed training sequences.
 
 Each stage takes (spark, docs, source_dir) and works on everything the stage
-before it kept. All but the last return the columns of ``documents``.
+before it kept. All but the last return the columns of ``documents``, whatever
+further columns the caller has and however they are called. An empty table
+stays empty, and null texts are dropped by the first stage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +22,22 @@ from tambo.llm.secret_scan import mask_secrets
 from tambo.llm.staging import staged
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+READ_COLUMNS = ("doc_id", "text", "lang")
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """A stage that only drops rows, made safe for columns named like those that it adds on its way."""
+
+    @wraps(stage)
+    def kept(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+        names = [c if c in READ_COLUMNS else f"column_{n}" for n, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), source_dir).select(*names).toDF(*docs.columns)
+
+    return kept
+
+
+@keeps_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents without any text in a language: null texts and texts without letters."""
     model = train(docs.where(~held_out()))
@@ -25,6 +46,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
     return identify(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
+@keeps_columns
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near duplicates, once.
 
@@ -38,6 +60,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir
     return named.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
+@keeps_columns
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark; each row is judged by its own text."""
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
