@@ -42,3 +42,18 @@ def test_documents_without_labels_are_kept(spark):
     rows = [(1, "some words", None), (2, None, None), (3, "... 12", None), (4, "λόγος", None), (None, "x", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1, 4, None]
+
+
+def test_columns_named_like_those_of_the_stages_stay(spark, tmp_path):
+    own = ["score", "lang_pred", "ambiguous", "text_key", "row_key", "part", "kept", "secrets", "component_id"]
+    rows = [(1, "some words of a text", "en", *own), (2, "other words " * 50_000, "en", *own), (3, None, "en", *own)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", *own])
+    spark.createDataFrame([(1, "an item of a benchmark that no text holds")], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    nothing = docs.limit(0)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs, nothing = stage(spark, docs, str(tmp_path)), stage(spark, nothing, str(tmp_path))
+        assert docs.columns == nothing.columns == ["doc_id", "text", "lang", *own]
+    assert sorted(tuple(r) for r in docs.collect()) == rows[:2]
+    assert nothing.collect() == []
+    assert corpus_pipeline.pack_sequences(spark, nothing, str(tmp_path)).collect() == []
