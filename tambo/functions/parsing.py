@@ -49,9 +49,20 @@ def number_text(raw: Column | str) -> Column:
     return F.replace(strip_ws(_col(raw)), F.lit(","), F.lit("."))
 
 
+def _number(raw: Column | str, decimal: str) -> Column:
+    """The cell as a decimal; null if it is none.
+
+    Most cells are plain numbers, which the cast reads as they are. Only others are stripped and have their
+    commas replaced, which takes far longer than the cast.
+    """
+    raw = _col(raw)
+    plain = F.when(~F.contains(raw, F.lit(",")), raw.try_cast(decimal))
+    return F.coalesce(plain, number_text(raw).try_cast(decimal))
+
+
 def exact_number(raw: Column | str) -> Column:
     """The cell as an exact wide decimal; null for non-numeric text or magnitudes of 10^18 and more."""
-    return number_text(raw).try_cast(WIDE_DECIMAL)
+    return _number(raw, WIDE_DECIMAL)
 
 
 def measure_value(raw: Column | str) -> Column:
@@ -60,20 +71,26 @@ def measure_value(raw: Column | str) -> Column:
     The cast to decimal(10,4) rounds the exact text half up once and yields
     null when the rounded value needs more than six integer digits.
     """
-    return number_text(raw).try_cast(MEASURE_TYPE)
+    return _number(raw, MEASURE_TYPE)
 
 
 def integer_value(raw: Column | str) -> Column:
     """Integer cell: a number within 1e-9 of a whole number, such as '45.0' or '3,0'."""
-    exact = number_text(raw).try_cast(INTEGER_PARSE_TYPE)
+    raw = _col(raw)
+    digits = raw.try_cast("bigint")
+    exact = _number(raw, INTEGER_PARSE_TYPE)
     whole = F.round(exact, 0)
     near = F.abs(exact - whole) <= F.lit(INTEGER_TOLERANCE).cast(INTEGER_PARSE_TYPE)
-    return F.when(near, whole).try_cast("bigint")
+    plain = (F.length(raw) <= 18) & (digits.cast("string") == raw)
+    return F.when(plain, digits).otherwise(F.when(near, whole).try_cast("bigint"))
 
 
 def date_value(raw: Column | str) -> Column:
     """Date cell in 'yyyy-MM-dd' or 'yyyy-MM-dd HH:mm:ss' naming a real day; time dropped."""
-    return F.try_to_timestamp(strip_ws(_col(raw)), F.lit(DATE_FORMAT)).cast("date")
+    raw = _col(raw)
+    day = raw.try_cast("date")
+    plain = (F.length(raw) == 10) & (day.cast("string") == raw)  # needs no date pattern
+    return F.when(plain, day).otherwise(F.try_to_timestamp(strip_ws(raw), F.lit(DATE_FORMAT)).cast("date"))
 
 
 def is_blank(raw: Column | str) -> Column:

@@ -23,6 +23,20 @@ def test_measures_accept_commas_padding_and_exponents(spark):
     ]
 
 
+def test_plain_cells_are_read_like_padded_ones(spark):
+    """A cell gives the same value whether it is read as it is or has to be stripped first."""
+    texts = ["7", "-7", "+7", "007", "7.0", "7.", ".5", "1e2", "-0", "9" * 18, "9" * 19, "1.0000000001", "5\x7f", "x", "",
+             "2024-02-29", "2023-02-29", "2024-2-9", "2024-02", "0001-01-01", "2024-02-29 23:59:59", "2024-02-29T10"]
+    for parser in (parse_measure, parse_integer, parse_date):
+        assert _parse(spark, texts, parser) == _parse(spark, [f"\u2003{t}\u2003" for t in texts], parser)
+
+
+def test_plain_cells_are_cast_before_they_are_stripped(spark):
+    for parser in (parse_measure, parse_integer, parse_date):
+        plan = spark.createDataFrame([], "raw string").select(parser(F.col("raw")).value)._jdf.queryExecution().analyzed().toString()
+        assert 0 < plan.index("cast(raw") < plan.index("btrim(raw")
+
+
 def test_measures_reject_non_numbers_and_overflow(spark):
     bad = ["1,234.5", " ", "1d", "NaN", "inf", "#VALUE!", "n/d", "2.5.1", "1000000", "999999.99995"]
     assert all(valid is False and value is None for value, valid in _parse(spark, bad, parse_measure))
