@@ -51,8 +51,9 @@ def _cols(cols: Sequence[str | Column]) -> list[Column]:
 OFFSET_RANGES = 64  # range partitions of the bucket table for the two-level running sum
 
 
-def bucket_offsets(df: DataFrame, bucket_names: Sequence[str], ranges: int = OFFSET_RANGES) -> DataFrame:
-    """Rows per bucket and the number of rows in all earlier buckets.
+def bucket_offsets(df: DataFrame, bucket_names: Sequence[str], ranges: int = OFFSET_RANGES,
+                   kept: Sequence[Column] = ()) -> DataFrame:
+    """Rows per bucket, the number of rows in all earlier buckets, and the named aggregates ``kept``.
 
     The bucket table is range-partitioned on the bucket order into at most
     ``ranges`` partitions. A running sum inside each partition and one over
@@ -62,7 +63,7 @@ def bucket_offsets(df: DataFrame, bucket_names: Sequence[str], ranges: int = OFF
     checkpoint folder, so both uses see one fixed assignment.
     """
     order = [F.col(b).asc_nulls_first() for b in bucket_names]
-    counts = df.groupBy(*bucket_names).agg(F.count(F.lit(1)).alias("_bucket_rows"))
+    counts = df.groupBy(*bucket_names).agg(F.count(F.lit(1)).alias("_bucket_rows"), *kept)
     ranged = counts.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
     if _in_memory.get():
         ranged = ranged.persist()
@@ -76,9 +77,9 @@ def bucket_offsets(df: DataFrame, bucket_names: Sequence[str], ranges: int = OFF
     )
     within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local_start", F.coalesce(F.sum("_bucket_rows").over(within), F.lit(0)))
-    return local.join(F.broadcast(range_start), "_range").select(
-        *bucket_names, "_bucket_rows", (F.col("_range_start") + F.col("_local_start")).alias("_bucket_start")
-    )
+    return local.join(F.broadcast(range_start), "_range").withColumn(
+        "_bucket_start", F.col("_range_start") + F.col("_local_start")
+    ).drop("_range", "_range_start", "_local_start")
 
 
 def _attach(tagged: DataFrame, table: DataFrame, bucket_names: Sequence[str]) -> DataFrame:
@@ -115,6 +116,23 @@ def global_row_number(
     )
 
 
+def global_position(df: DataFrame, series: str, place: str, name: str, counted: DataFrame | None = None) -> DataFrame:
+    """Add ``name`` = position 1..N of each row by ``series``, then ``place``, without sorting the rows.
+
+    ``place`` is an integer that is unique within its series. For every 64 places one number holds a bit for each
+    that is taken, so a row's position is its block's start and the bits before its own. ``counted`` is as for
+    :func:`global_row_number`.
+    """
+    block, bit = F.shiftright(F.col(place).cast("bigint"), 6), (F.col(place).cast("bigint").bitwiseAND(63)).cast("int")
+    taken = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_taken")
+    source = (df if counted is None else counted).withColumn("_block", block)
+    offsets = bucket_offsets(source, [series, "_block"], kept=[taken]).drop("_bucket_rows")
+    joined = _attach(df.withColumn("_block", block), offsets, [series, "_block"])
+    earlier = F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("bigint"), bit))
+    before = F.bit_count(F.col("_taken").bitwiseAND(earlier))
+    return joined.withColumn(name, (F.col("_bucket_start") + before + 1).cast("bigint")).drop("_bucket_start", "_taken", "_block")
+
+
 def ntile_of_rank(rank0: Column, n: Column, tiles: int) -> Column:
     """Tile 1..``tiles`` of a zero-based rank among ``n`` rows, as SQL NTILE does.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tambo.operators.keys import buckets_in_memory
 from tambo.plans import cleaning, star
-from tambo.session import warehouse_dir
+from tambo.session import join_by_hash, warehouse_dir
 from tambo.sources.tables import MilkSource, input_fingerprint
 from tambo.sources.workbooks import file_status
 
@@ -33,6 +33,7 @@ class StarBuild:
     """Clean table, dimensions and fact derived from one export directory."""
 
     def __init__(self, spark: SparkSession, path: str):
+        join_by_hash(spark)
         self.spark = spark
         self.path = path
         self.source = MilkSource(spark, path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tambo.functions.calendar import calendar_columns, date_key
 from tambo.operators.joins import band_case, lookup_key
-from tambo.operators.keys import SHIFT, global_row_number
+from tambo.operators.keys import SHIFT, global_position, global_row_number
 from tambo.plans.layout import FACT_COLUMNS, MEASURE_CELLS
 
 
@@ -172,13 +172,7 @@ def fact_rows(resolved: DataFrame, clean: DataFrame, kept: tuple[str, ...] = ())
 
     Row numbers are prepared on ``clean``, so the key joins behind ``resolved`` run once.
     """
-    keyed = global_row_number(
-        resolved,
-        ["source_file", "sheet_row"],
-        [("_bf", F.col("source_file")), ("_br", _shifted("sheet_row"))],
-        "milk_control_key",
-        counted=clean,
-    )
+    keyed = global_position(resolved, "source_file", "sheet_row", "milk_control_key", counted=clean)
     return keyed.select(
         F.col("milk_control_key").cast("bigint"),
         "source_file",

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tambo.operators.keys import global_row_number, ntile
+from tambo.operators.keys import global_position, global_row_number, ntile
 from tambo.operators.sequence import trailing_stats
 
 
@@ -19,6 +19,13 @@ def test_global_row_number_is_dense_and_partition_independent(spark):
     assert [(r.f, r.r, r.k) for r in a] == [(r.f, r.r, r.k) for r in b]
 
 
+def test_positions_are_dense_and_need_no_sort_of_the_rows(spark):
+    rows = [(f, n) for f in "ba" for n in random.Random(f).sample(range(2, 400), 150)] + [("a", 1023), ("c", 63), ("c", 64)]
+    numbered = global_position(spark.createDataFrame(rows, "f string, r int"), "f", "r", "k")
+    assert [tuple(r) for r in numbered.orderBy("k").collect()] == [(*row, k) for k, row in enumerate(sorted(rows), 1)]
+    assert "row_number" not in numbered._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_ntile_matches_sql_ntile(spark):
     for n in (1, 3, 10, 11, 997):
         rows = [(i % 5 if n > 10 else 2, f"s{i % 3}", i) for i in range(n)]
