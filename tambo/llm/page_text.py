@@ -1,19 +1,23 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host share a template. Every page's element tree is aligned with
-one reference page of its host by simple tree matching; text that stays the same
-at a place is template, text that varies is content. Elements whose tag, role or
-class says that they are no article (menus, adverts, comments and the like) are
-left out first, and an element marked as the article is a content slot as it is.
+one reference page of its host by simple tree matching. Text that stays the same
+at a place is template, and the element that holds nearly all text that varies is
+the host's content slot. A page's main text is what stands in that slot. If the
+page marks its article, the mark sets where the text begins and ends. Elements
+whose tag, role or class says that they are no article (menus, adverts, comments
+and the like) are left out first.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Generator, Iterator
+from operator import attrgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +26,8 @@ from tambo.llm.staging import bound_batches, staged
 
 LEAST_PAGES = 5
 TEMPLATE_SHARE = 0.5
+SLOT_SHARE = 0.7
+CACHED_REFERENCES = 100
 
 # Elements that never hold article text.
 DROPPED_TAGS = frozenset(
@@ -55,6 +61,8 @@ ENDS_PARAGRAPH = frozenset(
     "section table ul".split()
 )
 ARTICLE_TAGS = ("article", "main")
+# Elements that can hold a whole article.
+SLOT_TAGS = frozenset(("#page", "html", "body", "section", "div", "td", *ARTICLE_TAGS))
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -210,95 +218,226 @@ def _finished(step: Generator) -> object:
     return result
 
 
-def aligned_texts(page: Element, reference: Element) -> list[tuple[int, int]]:
-    """Simple tree matching: pairs of text blocks, numbered in page order, at the same place of two trees.
+class Node:
+    """An element or text block in the outline of a page.
+
+    ``number`` is its place in page order; the ``size`` nodes from there on are
+    the node and all below it. Equal ``shape`` means equal tags below, equal
+    ``reading`` equal tags and texts.
+    """
+
+    __slots__ = ("children", "item", "number", "reading", "shape", "size", "tag")
+
+    def __init__(self, item: Element | str, number: int) -> None:
+        self.item, self.number, self.children = item, number, []
+        self.tag = "#text" if isinstance(item, str) else item.tag
+
+
+def outline(root: Element) -> list[Node]:
+    """All nodes of a tree in page order."""
+    nodes, waiting = [], [(None, root)]
+    while waiting:
+        above, item = waiting.pop()
+        node = Node(item, len(nodes))
+        nodes.append(node)
+        if above:
+            above.children.append(node)
+        if isinstance(item, Element):
+            waiting.extend((node, child) for child in reversed(item.children))
+    for node in reversed(nodes):
+        below = node.children
+        node.size = 1 + sum(child.size for child in below)
+        node.shape = hash((node.tag, *[child.shape for child in below]))
+        node.reading = hash((node.tag, *[child.reading for child in below])) if node.tag != "#text" else hash(node.item)
+    return nodes
+
+
+def _paired_ends(a: list[Node], b: list[Node]) -> tuple[list[tuple[Node, Node]], list[Node], list[Node]]:
+    """Pairs of like nodes at both ends of two lists, and what is left between them.
+
+    Some best alignment holds these pairs, as nothing matches a node better than its like.
+    """
+    pairs, start, a_end, b_end = [], 0, len(a), len(b)
+    for look in (attrgetter("reading", "shape"), attrgetter("shape")):
+        while start < a_end and start < b_end and look(a[start]) == look(b[start]):
+            pairs.append((a[start], b[start]))
+            start += 1
+        while start < a_end and start < b_end and look(a[a_end - 1]) == look(b[b_end - 1]):
+            a_end, b_end = a_end - 1, b_end - 1
+            pairs.append((a[a_end], b[b_end]))
+    return pairs, a[start:a_end], b[start:b_end]
+
+
+def aligned_nodes(page: Node, reference: Node) -> list[tuple[Node, Node]]:
+    """Simple tree matching: pairs of nodes at the same place of two trees.
 
     Two elements match if their tags do; their children are then aligned in
     order so that as many nodes as possible match below them.
     """
-    def numbered(element: Element, count: list[int]) -> Generator:
-        children = []
-        for child in element.children:
-            if isinstance(child, str):
-                children.append(("#text", count[0]))
-                count[0] += 1
-            else:
-                children.append((yield numbered(child, count)))
-        return element.tag, children
-
-    def match(a: tuple, b: tuple) -> Generator:
-        if a[0] != b[0]:
-            return 0, ()
-        if a[0] == "#text":
-            return 1, ((a[1], b[1]),)
-        above = [(0, ())] * (len(b[1]) + 1)
-        for one in a[1]:
-            row = [(0, ())]
-            for place, other in enumerate(b[1]):
-                best = max(above[place + 1], row[place], key=lambda x: x[0])
-                if one[0] == other[0]:
-                    score, pairs = yield match(one, other)
-                    if above[place][0] + score > best[0]:
-                        best = above[place][0] + score, (above[place][1], pairs)
-                row.append(best)
-            above = row
-        return above[-1][0] + 1, above[-1][1]
-
-    def flat(pairs: tuple) -> Iterator[tuple[int, int]]:
-        waiting = [pairs]
-        while waiting:
-            one = waiting.pop()
-            if len(one) == 2 and isinstance(one[0], int):
-                yield one
+    known = {}
+
+    def score(a: Node, b: Node) -> Generator:
+        if a.tag != b.tag:
+            return 0
+        if a.shape == b.shape:
+            return a.size
+        key = a.shape, b.shape
+        if key not in known:
+            pairs, a_rest, b_rest = _paired_ends(a.children, b.children)
+            rest = (yield align(a_rest, b_rest))[0] if a_rest and b_rest else 0
+            known[key] = 1 + sum(one.size for one, _ in pairs) + rest
+        return known[key]
+
+    def align(a: list[Node], b: list[Node]) -> Generator:
+        """The best score of two lists and, packed in bits for each node of ``a``, where it is reached without the
+        node and where without the other list's."""
+        shapes = {other.shape: other for other in b}
+        numbers = {shape: number for number, shape in enumerate(shapes)}
+        places, gains, steps = np.array([numbers[other.shape] for other in b]), {}, []
+        best = np.zeros(len(b) + 1, np.int64)
+        for one in a:
+            if one.shape not in gains:
+                found = []
+                for other in shapes.values():
+                    found.append((yield score(one, other)))
+                gains[one.shape] = np.array(found)
+            above, best = best, np.zeros_like(best)
+            np.maximum.accumulate(np.maximum(above[1:], above[:-1] + gains[one.shape][places]), out=best[1:])
+            steps.append((np.packbits(best == above), np.packbits(best[1:] == best[:-1])))
+        return int(best[-1]), steps
+
+    def is_set(bits: np.ndarray, place: int) -> bool:
+        return bool(bits[place >> 3] >> (7 - (place & 7)) & 1)
+
+    found, waiting = [], [(page, reference)]
+    while waiting:
+        pair = waiting.pop()
+        found.append(pair)
+        pairs, a, b = _paired_ends(pair[0].children, pair[1].children)
+        waiting.extend(pairs)
+        if not a or not b:
+            continue
+        steps, i, j = _finished(align(a, b))[1], len(a), len(b)
+        while i and j:
+            without_a, without_b = steps[i - 1]
+            if is_set(without_a, j):
+                i -= 1
+            elif is_set(without_b, j - 1):
+                j -= 1
             else:
-                waiting.extend(one)
+                i, j = i - 1, j - 1
+                waiting.append((a[i], b[j]))
+    return found
+
 
-    trees = [_finished(numbered(tree, [0])) for tree in (page, reference)]
-    return sorted(flat(_finished(match(*trees))[1]))
+def aligned_texts(page: Element, reference: Element) -> list[tuple[int, int]]:
+    """Pairs of text blocks, numbered in page order, at the same place of two trees."""
+    trees = [outline(tree) for tree in (page, reference)]
+    numbers = [{node.number: n for n, node in enumerate(node for node in tree if node.tag == "#text")} for tree in trees]
+    pairs = aligned_nodes(trees[0][0], trees[1][0])
+    return sorted((numbers[0][a.number], numbers[1][b.number]) for a, b in pairs if a.tag == "#text")
+
+
+def _reference(known: dict[str, Node], host: str, page: str) -> Node:
+    """Outline of a host's reference page; the latest ones are kept."""
+    if host not in known:
+        if len(known) >= CACHED_REFERENCES:
+            known.clear()
+        known[host] = outline(parse_page(page))[0]
+    return known[host]
+
+
+def _varying_text(nodes: list[Node], pairs: list[tuple[Node, Node]]) -> Iterator[tuple[int, int, int, int]]:
+    """Per matched element that can hold an article: its number in the reference and the characters
+    of all text, of text unlike the reference's and of such headlines in it."""
+    same = {a.number for a, b in pairs if a.tag == "#text" and a.item == b.item}
+    sums = [(0, 0, 0)] * len(nodes)
+    for node in reversed(nodes):
+        if node.tag == "#text":
+            size = len(node.item)
+            sums[node.number] = size, 0 if node.number in same else size, 0
+        else:
+            size, varying, headline = (sum(column) for column in zip((0, 0, 0), *[sums[c.number] for c in node.children], strict=True))
+            sums[node.number] = size, varying, varying if node.tag == "h1" else headline
+    for a, b in pairs:
+        if a.tag in SLOT_TAGS:
+            yield b.number, *sums[a.number]
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, its ``reference`` page and the numbers of the reference's ``template`` blocks.
+    """``host``, its ``reference`` page, the reference's ``template`` blocks and its content ``slot``.
 
     ``pages`` has ``host``, ``page_id`` and ``html``. The reference is the page
-    with the smallest page_id. A block is template if it reads the same on at
-    least ``TEMPLATE_SHARE`` of the host's pages and on ``LEAST_PAGES`` of them.
-    All pages are aligned; only counts per block are shuffled. Pages that mark
-    their article need no wrapper and are not aligned.
+    with the smallest page_id; blocks and slot are numbers in its outline. A
+    block is template if it reads the same on at least ``TEMPLATE_SHARE`` of the
+    host's pages and on ``LEAST_PAGES`` of them. The slot is the innermost
+    element with at least ``SLOT_SHARE`` of the text, and of the headlines, that
+    vary between the host's pages; if none vary, of all text. All pages are
+    aligned; only sums per node of a reference are shuffled.
     """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        references, same, seen = {}, Counter(), Counter()
+        references = {}
         for batch in batches:
+            found = defaultdict(lambda: [0, 0, 0, 0])
             for host, page, reference in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "reference")), strict=True):
-                tree = parse_page(page)
-                if article_slots(tree):
-                    continue
-                if host not in references:
-                    model = parse_page(reference)
-                    references[host] = model, list(text_blocks(model))
-                model, model_texts = references[host]
-                texts = list(text_blocks(tree))
-                seen[host] += 1
-                same.update((host, b) for a, b in aligned_texts(tree, model) if texts[a] == model_texts[b])
-        rows = [(host, -1, n) for host, n in seen.items()] + [(*key, n) for key, n in same.items()]
-        columns = zip(*rows, strict=True) if rows else [[]] * 3
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.int32(), pa.int64()), strict=True)],
-            names=["host", "block", "n"],
-        )
+                nodes = outline(parse_page(page))
+                pairs = aligned_nodes(nodes[0], _reference(references, host, reference))
+                for a, b in pairs:
+                    if a.tag == "#text" and a.item == b.item:
+                        found[host, b.number, True][0] += 1
+                for number, *sizes in _varying_text(nodes, pairs):
+                    sums = found[host, number, False]
+                    sums[:] = [n + more for n, more in zip(sums, (1, *sizes), strict=True)]
+            columns = zip(*((*key, *sums) for key, sums in found.items()), strict=True) if found else [[]] * 7
+            kinds = (pa.string(), pa.int32(), pa.bool_(), *[pa.int64()] * 4)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                names=["host", "node", "is_text", "n", "size", "varying", "headline"],
+            )
 
     stored = pages.where("html <> '' AND host IS NOT NULL")
     references = staged(stored.groupBy("host").agg(F.min_by("html", "page_id").alias("reference")), "references")
-    counts = stored.join(references, "host").select("host", "html", "reference").mapInArrow(
-        align, "host string, block int, n long"
+    found = stored.join(references, "host").select("host", "html", "reference").mapInArrow(
+        align, "host string, node int, is_text boolean, n long, size long, varying long, headline long"
     )
-    counts = counts.groupBy("host", "block").agg(F.sum("n").alias("n"))
-    pages_seen = counts.where("block < 0").select("host", F.col("n").alias("pages"))
-    template = counts.where("block >= 0").join(pages_seen, "host").where(
-        (F.col("n") >= LEAST_PAGES) & (F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+    sums = [F.sum(c).alias(c) for c in ("n", "size", "varying", "headline")]
+    found = staged(found.groupBy("host", "node", "is_text").agg(*sums), "alignments")
+    whole = found.where("node = 0").select("host", *[F.col(c).alias(f"all_{c}") for c in ("n", "size", "varying", "headline")])
+    is_template = F.col("is_text") & (F.col("n") >= LEAST_PAGES) & (F.col("n") >= TEMPLATE_SHARE * F.col("all_n"))
+    is_around = ~F.col("is_text") & (F.col("headline") >= SLOT_SHARE * F.col("all_headline")) & F.when(
+        F.col("all_varying") > 0, F.col("varying") >= SLOT_SHARE * F.col("all_varying")
+    ).otherwise(F.col("size") >= SLOT_SHARE * F.col("all_size"))
+    wrappers = found.join(whole, "host").groupBy("host").agg(
+        F.collect_list(F.when(is_template, F.col("node"))).alias("template"),
+        F.max(F.when(is_around, F.col("node"))).alias("slot"),
     )
-    template = template.groupBy("host").agg(F.collect_list("block").alias("template"))
-    return staged(references.join(template, "host"), "wrappers")
+    return staged(references.join(wrappers, "host"), "wrappers")
+
+
+def main_text(page: str | None, reference: Node | None = None, template: frozenset[int] = frozenset(), slot: int | None = None) -> str:
+    """Text in a page's content slot, without the host's template; blocks are joined by one space.
+
+    Marked articles are taken whole, those outside the slot only if they hold
+    too much text for a by-matter. A page without the slot is taken whole.
+    """
+    tree = parse_page(page)
+    nodes = outline(tree)
+    pairs = aligned_nodes(nodes[0], reference) if reference else []
+
+    def texts(elements: list[Node]) -> list[Node]:
+        return [n for e in elements for n in nodes[e.number : e.number + e.size] if n.tag == "#text"]
+
+    def length(elements: list[Node]) -> int:
+        return sum(len(n.item) for n in texts(elements))
+
+    slots = [a for a, b in pairs if b.number == slot]
+    marks = {id(element) for element in article_slots(tree)}
+    marked = [n for n in nodes if id(n.item) in marks]
+    if marked:
+        within = [m for m in marked if any(m.number < s.number + s.size and s.number < m.number + m.size for s in slots)]
+        return " ".join(n.item for n in texts(within if length(within) >= SLOT_SHARE * length(marked) else marked))
+    constant = {a.number for a, b in pairs if b.number in template and a.item == b.item}
+    return " ".join(n.item for n in texts(slots if length(slots) else nodes[:1]) if n.number not in constant)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -317,20 +456,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
         references = {}
         for batch in batches:
             found = []
-            columns = ("host", "html", "reference", "template")
-            for host, page, reference, template in zip(*(batch.column(c).to_pylist() for c in columns), strict=True):
-                tree = parse_page(page)
-                slots = article_slots(tree)
-                texts = [t for slot in slots or [tree] for t in text_blocks(slot)]
-                if template and not slots:
-                    if host not in references:
-                        model = parse_page(reference)
-                        references[host] = model, list(text_blocks(model))
-                    model, model_texts = references[host]
-                    constant = set(template)
-                    gone = {a for a, b in aligned_texts(tree, model) if b in constant and texts[a] == model_texts[b]}
-                    texts = [t for number, t in enumerate(texts) if number not in gone]
-                found.append(" ".join(texts))
+            columns = ("host", "html", "reference", "template", "slot")
+            for host, page, reference, template, slot in zip(*(batch.column(c).to_pylist() for c in columns), strict=True):
+                model = _reference(references, host, reference) if reference else None
+                found.append(main_text(page, model, frozenset(template or ()), slot))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(found, pa.string())], names=["page_id", "url", "text"]
             )

@@ -1,6 +1,7 @@
 import hashlib
+import random
 
-from tambo.llm.page_text import aligned_texts, article_slots, extract_text, parse_page, text_blocks
+from tambo.llm.page_text import aligned_nodes, aligned_texts, article_slots, extract_text, outline, parse_page, text_blocks
 from tambo.llm.warc import archived_pages
 
 PAGES = "page_id long, url string, html string, digest string, host int"
@@ -49,6 +50,33 @@ def test_alignment_skips_inserted_elements():
     assert aligned_texts(page, reference) == [(1, 0), (2, 1), (3, 2)]
 
 
+def test_alignment_matches_as_many_nodes_as_possible():
+    def most(a, b):
+        if isinstance(a, str) or isinstance(b, str):
+            return int(isinstance(a, str) and isinstance(b, str))
+        if a.tag != b.tag:
+            return 0
+        best = {(i, j): 0 for i in range(len(a.children) + 1) for j in range(len(b.children) + 1)}
+        for i, one in enumerate(a.children):
+            for j, other in enumerate(b.children):
+                best[i + 1, j + 1] = max(best[i, j + 1], best[i + 1, j], best[i, j] + most(one, other))
+        return 1 + best[len(a.children), len(b.children)]
+
+    chance = random.Random(5)
+
+    def part(depth):
+        tag = chance.choice(("div", "section", "p"))
+        return f"<{tag}>{'a' if tag == 'p' or not depth else ''.join(part(depth - 1) for _ in range(chance.randrange(5)))}</{tag}>"
+
+    for _ in range(200):
+        page, reference = (parse_page("".join(part(2) for _ in range(4))) for _ in range(2))
+        pairs = aligned_nodes(outline(page)[0], outline(reference)[0])
+        assert len(pairs) == most(page, reference)
+        assert all(a.tag == b.tag for a, b in pairs)
+        in_order = sorted((a.number, b.number) for a, b in pairs)
+        assert [b for _, b in in_order] == sorted({b for _, b in in_order})
+
+
 def test_template_of_a_host_is_no_content(spark):
     rows = [(n, "http://a.example.com/x", f"<div><p>Daily news</p><p>Story {n} is told</p><p>Made by us</p></div>") for n in range(8)]
     rows += [(20, "http://b.example.com/", "<div><p>Daily news</p><p>Alone</p></div>"), (21, None, "<p>No host</p>"),
@@ -59,6 +87,24 @@ def test_template_of_a_host_is_no_content(spark):
     assert extract_text(pages(spark, [])).collect() == []
 
 
+def test_the_slot_of_a_host_is_found_without_marks(spark):
+    """Pages whose menus, adverts and footers vary and bear no telling names, made up for this test."""
+    def page(n, article):
+        return (f"<body><div><ul><li>Menu {n}<li>More {n}</ul></div>{f'<div>Buy {n}</div>' if n % 3 else ''}"
+                f"{article}<div>Footer {n}</div></body>")
+
+    told = {n: [f"Title {n}", *[f"Part {part} of story {n} is told at length."[: 60 - n] for part in range(n % 4 + 1)]] for n in range(9)}
+    rows = [(n, "http://a.example.com/x", page(n, f"<div><h1>{t[0]}</h1><div>{''.join(f'<p>{p}</p>' for p in t[1:])}</div></div>"))
+            for n, t in told.items()]
+    # Marked articles outside the slot are teasers.
+    rows += [(20 + n, "http://b.example.com/x", f"<body><article><h1>{t[0]}</h1><p>{' '.join(t[1:] * 9)}</p></article>"
+              "<div><article>Read more</article></div></body>") for n, t in told.items()]
+    rows += [(40, "http://c.example.com/", "<body><div></div></body>")]
+    found = {r.page_id: r.text for r in extract_text(pages(spark, rows)).collect()}
+    assert found == {**{n: " ".join(t) for n, t in told.items()},
+                     **{20 + n: " ".join([t[0], *t[1:] * 9]) for n, t in told.items()}, 40: ""}
+
+
 def test_archives_round_trip(spark):
     large, tricky = "é" * 60, "WARC/1.1\r\nWARC-Type: response\r\n\r\n" * 5
     rows = [(3, "http://x/a b", large), (1, None, large), (2, "u", large), (None, "u", large), (4, "u", "small"), (5, "u", "small"),
